@@ -121,6 +121,10 @@ def exact_percentiles(
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
+    # The sketch's rank error is n / accuracy, and its rank convention differs
+    # from the interpolation targets by up to two rows; groups of at most
+    # ``accuracy`` rows are therefore ranked whole, larger ones in the bracket.
+    small = F.col("_n") <= F.lit(accuracy)
     brackets = []
     for i, p in enumerate(probs):
         lo_i = widened.index(min(1.0, max(0.0, p - margin)))
@@ -133,8 +137,8 @@ def exact_percentiles(
                 F.floor(pos).cast("long").alias("_r0"),
                 F.ceil(pos).cast("long").alias("_r1"),
                 (pos - F.floor(pos)).alias("_frac"),
-                (F.col("_min") if p - margin <= 0 else F.col("_approx")[lo_i]).alias("_lo"),
-                (F.col("_max") if p + margin >= 1 else F.col("_approx")[hi_i]).alias("_hi"),
+                (F.col("_min") if p - margin <= 0 else F.when(small, F.col("_min")).otherwise(F.col("_approx")[lo_i])).alias("_lo"),
+                (F.col("_max") if p + margin >= 1 else F.when(small, F.col("_max")).otherwise(F.col("_approx")[hi_i])).alias("_hi"),
             )
         )
     table = brackets[0]
