@@ -176,3 +176,38 @@ def percentile_map(df: DataFrame, value: str, probs: list[float]) -> dict[float,
     for row in exact_percentiles(df, value, probs).collect():
         out[float(row["q"])] = row["value"]
     return out
+
+
+def descending_cumulative(
+    df: DataFrame,
+    keys: list[str],
+    score: str,
+    values: list[str],
+    rows_per_bucket: int = 2_000_000,
+    max_buckets: int = 4096,
+) -> DataFrame:
+    """Add ``cum_<v>``: the sum of ``v`` over rows of the same keys with score >= this row's.
+
+    ``df`` holds one row per (keys, score).  Scores are cut into range buckets
+    (highest first); each (keys, bucket) is summed locally by a window and
+    shifted by the totals of the higher buckets, read from a table with one
+    row per (keys, bucket).  No key's scores are gathered in one task.
+    """
+    n = df.count()
+    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    bounds: list[float] = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        approx = df.agg(F.percentile_approx(score, probs, 10000)).first()[0] or []
+        bounds = sorted({float(b) for b in approx if b is not None})
+    # Bucket 0 holds the highest scores: count the boundaries above the score.
+    bucket = sum((F.when(F.col(score) < F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0)) if bounds else F.lit(0)
+    tagged = df.withColumn(BLOCK, bucket)
+    totals = tagged.groupBy(*keys, BLOCK).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    higher = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, BLOCK, *[F.coalesce(F.sum(f"_t_{v}").over(higher), F.lit(0)).alias(f"_o_{v}") for v in values])
+    local = Window.partitionBy(*keys, BLOCK).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(offsets, [*keys, BLOCK])
+    for v in values:
+        out = out.withColumn(f"cum_{v}", F.sum(v).over(local) + F.col(f"_o_{v}"))
+    return out.drop(BLOCK, *[f"_o_{v}" for v in values])
