@@ -111,16 +111,18 @@ FROM c
 
 
 def behavioural_frame(txns: DataFrame, k: int = 10, alpha: float = 1.0 / 3.0, horizon: int = 100,
-                      block_rows: int = 1_000_000) -> DataFrame:
+                      block_rows: int = 1_000_000, keep: list[str] | None = None) -> DataFrame:
     """Rolling, standardised and smoothed amounts, hour, weekday and country risk; gaps -> 0.
 
     Rows get one fixed order (exact repeats broken by a row id), so every
     ordered feature of a row refers to the same position.  The rolling frame
     runs over all rows; the smoothed amounts over rows with an amount.
+    ``keep`` columns are carried through unchanged.
     """
+    keep = list(keep or [])
     base = txns.select(
         "transaction_id", "ingestion_timestamp", "elapsed_seconds", "txn_time", "customer_country",
-        clean_double("amount").alias("amount"),
+        clean_double("amount").alias("amount"), *keep,
     ).withColumn("_row", F.monotonically_increasing_id())
     order = [*time_order(), F.col("_row")]
 
@@ -166,6 +168,7 @@ def behavioural_frame(txns: DataFrame, k: int = 10, alpha: float = 1.0 / 3.0, ho
             z.cast("double").alias("amt_z"), "amt_ewm_mean", "amt_ewm_std",
             F.hour(ts).alias("hour"), F.weekday(ts).alias("dayofweek"),
             F.when(F.col("customer_country").isNull(), F.lit(1.0)).otherwise(F.col("geo_risk")).alias("geo_risk"),
+            *keep,
         )
     )
     numeric = ["amount", "amt_rollmean_10", "amt_rollstd_10", "amt_z", "amt_ewm_mean", "amt_ewm_std", "hour", "dayofweek", "geo_risk"]
