@@ -36,6 +36,18 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < F.lit(0.1), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), series)))
 
 
+def kolmogorov_p_value(d: float | None, n: int, m: int, terms: int = 100) -> float | None:
+    """Asymptotic two-sample KS p-value for statistic ``d`` and sample sizes n, m (capped to [0, 1])."""
+    if d is None or not n or not m:
+        return None
+    e = n * m / (n + m)
+    lam = (math.sqrt(e) + 0.12 + 0.11 / math.sqrt(e)) * d
+    if lam < 0.1:
+        return 1.0
+    total = sum(2.0 * (-1) ** (j - 1) * math.exp(-2.0 * j * j * lam * lam) for j in range(1, terms + 1))
+    return min(1.0, max(0.0, total))
+
+
 def _gamma_q(a: float, x: float) -> float:
     """Regularised upper incomplete gamma Q(a, x) (series below a + 1, continued fraction above)."""
     if x < 0 or a <= 0:

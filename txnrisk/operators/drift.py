@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, V_COLUMNS, clean_double, elapsed_at, parse_as_of, safe_ratio, ts_literal
-from txnrisk.functions.stats import chi2_p_value, ks_p_value
+from txnrisk.functions.stats import chi2_survival, kolmogorov_p_value
 from txnrisk.operators.ordering import descending_cumulative, exact_percentiles, with_row_index
 from txnrisk.session import cut_lineage, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
@@ -84,12 +84,17 @@ def ks_statistics(long: DataFrame, features: list[str] = NUMERIC_FEATURES) -> Da
         F.max(F.abs(F.col("cum_nb") / F.col("tot_b") - F.col("cum_nc") / F.col("tot_c"))).alias("_d"),
         F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c"),
     )
-    spark = long.sparkSession
-    table = _feature_frame(spark, features).join(gaps, "feature", "left")
-    ok = (F.col("tot_b") > 0) & (F.col("tot_c") > 0)
-    d = F.when(ok, F.col("_d"))
-    p = F.when(ok, ks_p_value(F.col("_d"), F.col("tot_b"), F.col("tot_c")))
-    return table.select("feature", "_ord", d.alias("ks_stat"), p.alias("p_value"), "tot_b", "tot_c")
+    found = {r["feature"]: r for r in gaps.collect()}
+    rows = []
+    for i, f in enumerate(features):
+        r = found.get(f)
+        nb, nc = (int(r["tot_b"] or 0), int(r["tot_c"] or 0)) if r else (0, 0)
+        ok = nb > 0 and nc > 0
+        d = float(r["_d"]) if ok else None
+        rows.append((f, i, d, kolmogorov_p_value(d, nb, nc) if ok else None, nb, nc))
+    return long.sparkSession.createDataFrame(
+        rows, "feature string, _ord int, ks_stat double, p_value double, tot_b long, tot_c long"
+    )
 
 
 def ks_drift(rows: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -130,17 +135,21 @@ def chi_square_table(rows: DataFrame, fields: list[str] = CATEGORY_FIELDS, alpha
         "field", (F.col("n_seen") * F.col("b") / F.col("tot_b")).alias("E"), "c"
     )
     chi = terms.groupBy("field").agg(F.sum(F.pow(F.col("c") - F.col("E"), 2) / F.col("E")).alias("_chi2"))
-    spark = rows.sparkSession
-    table = _feature_frame(spark, fields, "field").join(per, "field", "left").join(chi, "field", "left")
-    ok = (F.coalesce(F.col("categories"), F.lit(0)) >= 2) & (F.coalesce(F.col("n_seen"), F.lit(0)) > 0)
-    chi2 = F.when(ok, F.col("_chi2"))
-    p = F.when(ok, chi2_p_value(F.col("_chi2"), (F.col("categories") - 1).cast("double")))
-    return table.select(
-        "field", "_ord",
-        F.coalesce(F.col("categories"), F.lit(0)).cast("int").alias("categories"),
-        F.coalesce(F.col("unseen"), F.lit(0)).cast("long").alias("unseen"),
-        chi2.alias("chi2"), p.alias("p_value"), "tot_b", "n_seen",
-    ).withColumn("drift", F.col("p_value") < alpha)
+    stats = {r["field"]: r for r in per.join(chi, "field", "left").collect()}
+    out = []
+    for i, f in enumerate(fields):
+        r = stats.get(f)
+        k = int(r["categories"] or 0) if r else 0
+        n_seen = int(r["n_seen"] or 0) if r else 0
+        ok = k >= 2 and n_seen > 0
+        chi2 = float(r["_chi2"]) if ok else None
+        p = chi2_survival(chi2, k - 1) if ok else None
+        out.append((f, i, k, int(r["unseen"] or 0) if r else 0, chi2, p, int(r["tot_b"] or 0) if r else 0, n_seen,
+                    None if p is None else p < alpha))
+    return counts.sparkSession.createDataFrame(
+        out, "field string, _ord int, categories int, unseen bigint, chi2 double, p_value double, tot_b bigint, "
+             "n_seen bigint, drift boolean"
+    )
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -27,6 +27,28 @@ BLOCK = "_block"
 CARRY = "_carry"
 
 
+def range_bounds(df: DataFrame, column: str, rows_per_bucket: int, max_buckets: int) -> list[float]:
+    """Boundaries cutting ``column`` into about n / rows_per_bucket equal-count ranges.
+
+    One aggregate returns the row count and a sketch of the column; when the
+    data fits one bucket no boundary is needed.
+    """
+    grid = 64
+    probs = [i / grid for i in range(1, grid)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(column, probs, 10000).alias("q")).first()
+    n = row["n"]
+    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    if buckets <= 1:
+        return []
+    if buckets > grid:
+        probs = [i / buckets for i in range(1, buckets)]
+        approx = df.agg(F.percentile_approx(column, probs, 10000)).first()[0] or []
+    else:
+        step = grid / buckets
+        approx = [row["q"][min(grid - 2, int(round(i * step)) - 1)] for i in range(1, buckets)] if row["q"] else []
+    return sorted({float(b) for b in approx if b is not None})
+
+
 def _bucket_of(value: Column, bounds: list[float]) -> Column:
     """Number of boundaries <= value: a bucket id in 0..len(bounds)."""
     if not bounds:
@@ -52,13 +74,7 @@ def with_row_index(
     per-(key, bucket) count table.
     """
     keys = list(partition_by or [])
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    bounds: list[float] = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        approx = df.agg(F.percentile_approx(lead, probs, 10000)).first()[0] or []
-        bounds = sorted({float(b) for b in approx if b is not None})
+    bounds = range_bounds(df, lead, rows_per_bucket, max_buckets)
     tagged = df.withColumn(BLOCK, _bucket_of(F.col(lead), bounds))
     counts = tagged.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -193,13 +209,7 @@ def descending_cumulative(
     shifted by the totals of the higher buckets, read from a table with one
     row per (keys, bucket).  No key's scores are gathered in one task.
     """
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    bounds: list[float] = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        approx = df.agg(F.percentile_approx(score, probs, 10000)).first()[0] or []
-        bounds = sorted({float(b) for b in approx if b is not None})
+    bounds = range_bounds(df, score, rows_per_bucket, max_buckets)
     # Bucket 0 holds the highest scores: count the boundaries above the score.
     bucket = sum((F.when(F.col(score) < F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0)) if bounds else F.lit(0)
     tagged = df.withColumn(BLOCK, bucket)
