@@ -163,7 +163,8 @@ def class_weights(train: DataFrame) -> tuple[float, int, int]:
     return (neg / pos if pos else 1.0), neg, pos
 
 
-def positive_score(model_output: DataFrame, prob: str = "probability") -> Column:
+def positive_score(model_output: DataFrame | None, prob: str = "probability") -> Column:
+    """Probability of the fraud class from a classifier's probability vector."""
     return vector_to_array(F.col(prob))[1]
 
 
@@ -280,8 +281,15 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, features: np.ndarray, ma
     return feat, thr, left, right, size
 
 
-def _path_lengths(x: np.ndarray, tree: dict) -> np.ndarray:
+def _tree_arrays(tree: dict) -> tuple[np.ndarray, ...]:
+    """Node arrays of a tree plus each node's expected remaining path length c(size)."""
     feat, thr, left, right, size = (np.asarray(tree[k]) for k in ("feat", "thr", "left", "right", "size"))
+    extra = np.array([_average_path(float(s)) for s in size], dtype=np.float64)
+    return feat, thr, left, right, extra
+
+
+def _path_lengths(x: np.ndarray, arrays: tuple[np.ndarray, ...]) -> np.ndarray:
+    feat, thr, left, right, extra = arrays
     node = np.zeros(len(x), dtype=np.int64)
     depth = np.zeros(len(x), dtype=np.float64)
     active = feat[node] >= 0
@@ -292,7 +300,7 @@ def _path_lengths(x: np.ndarray, tree: dict) -> np.ndarray:
         node[rows] = np.where(go_left, left[n], right[n])
         depth[rows] += 1.0
         active = feat[node] >= 0
-    return depth + np.array([_average_path(s) for s in size[node]])
+    return depth + extra[node]
 
 
 TREE_SCHEMA = "tree int, feat array<int>, thr array<double>, left array<int>, right array<int>, size array<int>"
@@ -344,7 +352,7 @@ def isolation_scores(rows: DataFrame, forest: dict, keep: list[str]) -> DataFram
     feats = forest["features"]
 
     def score(batches):
-        trees = shared.value["trees"]
+        trees = [_tree_arrays(t) for t in shared.value["trees"]]
         for pdf in batches:
             x = pdf[feats].to_numpy(dtype=np.float64)
             x = np.nan_to_num(x, nan=0.0)
