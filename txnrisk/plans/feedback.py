@@ -103,3 +103,25 @@ SELECT transaction_id, prediction AS predicted_label, is_fraud AS analyst_label,
   TIMESTAMPTZ '2026-05-01 00:00:00+00' AS created_at
 FROM c
 """
+
+
+def feedback_quality_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Job: accuracy, false-positive and false-negative shares and mean confidence of the last week's feedback,
+    with the retraining flag (accuracy below 0.90 or false-negative share above 0.05)."""
+    return feedback_quality(read_table(spark, data_dir, "feedback_labels"), as_of, days)
+
+
+FEEDBACK_QUALITY_REPORT_SQL = """
+WITH f AS (
+  SELECT * FROM feedback_labels
+  WHERE created_at >= TIMESTAMPTZ '2026-05-01 00:00:00+00' - INTERVAL 7 DAY AND created_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+)
+SELECT count(*) AS feedback,
+  avg(CASE WHEN feedback_quality = 'CORRECT' THEN 1.0 ELSE 0.0 END) AS accuracy,
+  avg(CASE WHEN feedback_quality = 'FALSE_POSITIVE' THEN 1.0 ELSE 0.0 END) AS false_positive_share,
+  avg(CASE WHEN feedback_quality = 'FALSE_NEGATIVE' THEN 1.0 ELSE 0.0 END) AS false_negative_share,
+  avg(confidence) AS mean_confidence,
+  avg(CASE WHEN feedback_quality = 'CORRECT' THEN 1.0 ELSE 0.0 END) < 0.90
+    OR avg(CASE WHEN feedback_quality = 'FALSE_NEGATIVE' THEN 1.0 ELSE 0.0 END) > 0.05 AS retrain
+FROM f
+"""

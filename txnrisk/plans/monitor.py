@@ -105,3 +105,84 @@ def hourly_drift_monitor(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
         base + f"/reports/{when.strftime('%Y%m%d%H')}"
     )
     return result
+
+
+# Alert rules on drift results: (rule, severity ladder as (limit, severity), highest first).
+PSI_LADDER = [(0.7, "CRITICAL"), (0.5, "HIGH")]
+RATE_CHANGE_LADDER = [(1.0, "CRITICAL"), (0.5, "HIGH")]
+ZSCORE_LADDER = [(5.0, "CRITICAL"), (4.0, "HIGH"), (3.0, "MEDIUM")]
+SEVERITY_RANK = {None: 0, "LOW": 1, "MEDIUM": 2, "HIGH": 3, "CRITICAL": 4}
+
+
+def _ladder(value: float | None, ladder: list[tuple[float, str]]) -> str | None:
+    if value is None:
+        return None
+    for limit, severity in ladder:
+        if value > limit:
+            return severity
+    return None
+
+
+def alert_rule_rows(rows: DataFrame, served: DataFrame | None, registered: dict | None) -> list[tuple]:
+    """Evaluate the drift alert rules on the two windows; one row per (rule, subject) plus a summary."""
+    from txnrisk.operators.drift import zscore_flags
+
+    out = []
+    psi = {r["feature"]: r["psi"] for r in psi_table(long_values(rows), []).collect()}
+    for feature in NUMERIC_FEATURES:
+        value = psi.get(feature)
+        sev = _ladder(value, PSI_LADDER)
+        out.append(("psi", feature, value, sev is not None, sev))
+    target = target_drift_table(rows).first()
+    change = None
+    if target["baseline_rate"] is not None and target["current_rate"] is not None and target["baseline_rate"] > 0:
+        change = abs(target["current_rate"] - target["baseline_rate"]) / target["baseline_rate"]
+    sev = _ladder(change, RATE_CHANGE_LADDER)
+    out.append(("fraud_rate_change", "*", change, sev is not None, sev))
+    z = zscore_flags(rows).agg(F.max(F.abs("z")).alias("m")).first()["m"]
+    sev = _ladder(z, ZSCORE_LADDER)
+    out.append(("amount_zscore", "amount", z, sev is not None, sev))
+    drifted = sum(1 for v in psi.values() if v is not None and v >= FEATURE_PSI_LIMIT) / len(NUMERIC_FEATURES)
+    concept = concept_drift_table(rows).agg(F.max(F.coalesce("change", F.lit(0.0))).alias("m")).first()["m"] or 0.0
+    both = drifted > DRIFT_TYPES["data_drift"][0] and concept > DRIFT_TYPES["concept_drift"][0]
+    out.append(("data_and_concept_drift", "*", float(both), both, "HIGH" if both else None))
+    if served is not None and registered:
+        perf = served.agg(
+            F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
+            F.count_if((F.col("prediction") != 1) & (F.col("label") == 1)).alias("fn"),
+            F.count_if((F.col("prediction") == 1) & (F.col("label") != 1)).alias("fp"),
+            F.count_if((F.col("prediction") != 1) & (F.col("label") != 1)).alias("tn"),
+        ).first()
+        recall = perf["tp"] / (perf["tp"] + perf["fn"]) if perf["tp"] + perf["fn"] else None
+        fpr = perf["fp"] / (perf["fp"] + perf["tn"]) if perf["fp"] + perf["tn"] else None
+        drop = None if recall is None or registered.get("recall") is None else registered["recall"] - recall
+        rise = None if fpr is None or registered.get("fpr") is None else fpr - registered["fpr"]
+        fired = (drop is not None and drop > 0.05) or (rise is not None and rise > 0.01)
+        out.append(("performance_degradation", registered["model_version"], drop, fired, "HIGH" if fired else None))
+    fired = [r for r in out if r[3]]
+    worst = max((r[4] for r in fired), key=SEVERITY_RANK.get, default=None)
+    out.append(("*", "*", float(len(fired)), bool(fired), worst))
+    return out
+
+
+def drift_alert_rules(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Job: alert rules over the current day's drift and the production model's served quality.
+
+    Rules: feature PSI above 0.5 (critical above 0.7); relative fraud-rate change above 0.5 (critical
+    above 1); amount z-score above 3, 4 and 5; data and concept drift together; recall falling more
+    than 0.05 or FPR rising more than 0.01 against the production model's registered metrics.  The
+    last row counts the fired rules and carries the worst severity.
+    """
+    from txnrisk.sources.tables import read_table, scored_with_labels
+
+    rows = compared_rows(spark, data_dir, as_of)
+    end = parse_as_of(as_of)
+    prod = read_table(spark, data_dir, "model_versions").where(F.col("is_production")).orderBy(F.col("registered_at").desc()).first()
+    served = None
+    if prod is not None:
+        served = scored_with_labels(spark, data_dir).where(
+            (F.col("model_version") == prod["model_version"])
+            & (F.col("created_at") >= ts_literal(end - dt.timedelta(hours=24))) & (F.col("created_at") < ts_literal(end))
+        )
+    out = alert_rule_rows(rows, served, prod.asDict() if prod is not None else None)
+    return spark.createDataFrame(out, "rule string, subject string, value double, fired boolean, severity string")

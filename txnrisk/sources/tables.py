@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +35,24 @@ DOUBLE_FEATURES = ["amount"] + V_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
-    single = os.path.join(data_dir, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in data_dir else os.path.join(data_dir, name)
+    """The table's location: ``<name>.parquet`` (file or folder) if present, else a ``<name>`` folder."""
+    base = data_dir.rstrip("/")
+    if "://" not in base:
+        single = os.path.join(base, f"{name}.parquet")
+        return single if os.path.exists(single) else os.path.join(base, name)
+    return f"{base}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of one table under ``data_dir``."""
+    """Lazy scan of one table under ``data_dir`` (local or any Hadoop-compatible store)."""
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        if path.endswith(".parquet"):
+            return spark.read.parquet(path[: -len(".parquet")])
+        raise
 
 
 def latest_copy(txns: DataFrame, key: str = "transaction_id", order: str = "ingestion_timestamp") -> DataFrame:
