@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double
 from txnrisk.operators.ordering import exact_percentiles, percentile_map
-from txnrisk.session import job_dir
+from txnrisk.session import fresh_dir, job_dir
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topic import FEATURE_NAMES, parse_messages, typed_payload
 
@@ -385,8 +385,8 @@ def clean_chain(df: DataFrame, threshold: float = 0.5, label: str = "is_fraud")
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: the cleaning chain over the transaction table, with its step report written out."""
     cleaned, report = clean_chain(read_table(spark, data_dir, "card_txns"))
-    spark.createDataFrame([(json.dumps(r),) for r in report], "step string").write.mode("overwrite").text(
-        out_dir or job_dir(spark, "clean_transactions_report")
+    spark.createDataFrame([(json.dumps(r),) for r in report], "step string").write.text(
+        fresh_dir(out_dir or job_dir(spark, "clean_transactions_report"))
     )
     return cleaned
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import DEFAULT_AS_OF, V_COLUMNS, clean_double, elapsed_at, parse_as_of, safe_ratio, ts_literal
 from txnrisk.functions.stats import chi2_survival, kolmogorov_p_value
 from txnrisk.operators.ordering import descending_cumulative, exact_percentiles, with_row_index
-from txnrisk.session import cut_lineage, job_dir
+from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
 NUMERIC_FEATURES = ["amount"] + V_COLUMNS
@@ -468,7 +468,7 @@ def sliding_drift(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     """Job: sliding-window drift over the last week; a dated JSON report is written."""
     result = sliding_windows(read_table(spark, data_dir, "card_txns"), as_of).cache()
     stamp = parse_as_of(as_of).strftime("%Y%m%d")
-    result.coalesce(1).write.mode("overwrite").json((out_dir or job_dir(spark, "sliding_drift_reports")) + f"/{stamp}")
+    result.coalesce(1).write.json(fresh_dir((out_dir or job_dir(spark, "sliding_drift_reports")) + f"/{stamp}"))
     return result
 
 

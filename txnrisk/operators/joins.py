@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, clean_double, parse_as_of, risk_level, ts_literal
-from txnrisk.session import job_dir
+from txnrisk.session import fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
 BROADCAST_ROWS = 2_000_000
@@ -216,9 +216,9 @@ FROM ids i LEFT JOIN u USING (transaction_id)
 def update_transaction_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: apply status changes from the audit log as a new status snapshot."""
     snapshot, unmatched = status_snapshot(read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "audit_logs"))
-    base = out_dir or job_dir(spark, "transaction_status")
-    snapshot.write.mode("overwrite").parquet(base + "/snapshot")
-    unmatched.write.mode("overwrite").parquet(base + "/unmatched_updates")
+    base = fresh_dir(out_dir or job_dir(spark, "transaction_status"))
+    snapshot.write.parquet(base + "/snapshot")
+    unmatched.write.parquet(base + "/unmatched_updates")
     return snapshot
 
 
@@ -269,7 +269,7 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
 def export_predictions_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: write the current prediction of every scored transaction as CSV with a header."""
     rows = current_predictions(read_table(spark, data_dir, "predictions"))
-    rows.write.mode("overwrite").option("header", "true").csv(out_dir or job_dir(spark, "predictions_csv"))
+    rows.write.option("header", "true").csv(fresh_dir(out_dir or job_dir(spark, "predictions_csv")))
     return rows
 
 

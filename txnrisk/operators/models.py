@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double, hash_uniform
 from txnrisk.operators.ordering import percentile_map, with_row_index
-from txnrisk.session import cut_lineage, job_dir
+from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
 FEATURES = ["elapsed_seconds", *V_COLUMNS, "amount"]
@@ -69,7 +69,7 @@ def stratified_split(frame: DataFrame, shares: tuple[float, float] = SPLIT_SHARE
 def split_stratified(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: 70/10/20 stratified split by id hash; the splits are written partitioned by split."""
     split = stratified_split(training_frame(read_table(spark, data_dir, "card_txns")))
-    split.write.mode("overwrite").partitionBy("split").parquet(out_dir or job_dir(spark, "splits"))
+    split.write.partitionBy("split").parquet(fresh_dir(out_dir or job_dir(spark, "splits")))
     return split.select("transaction_id", "label", "split")
 
 
@@ -224,7 +224,7 @@ def score_with(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def _member_job(spark: SparkSession, data_dir: str, fit, name: str, out_dir: str | None) -> DataFrame:
     ready, _, _ = prepared_splits(spark, data_dir)
     model = fit(ready.where(F.col("split") == "train"))
-    model.write().overwrite().save((out_dir or job_dir(spark, "models")) + f"/{name}")
+    model.write().save(fresh_dir((out_dir or job_dir(spark, "models")) + f"/{name}"))
     return score_with(model, ready.where(F.col("split") == "test"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.session import job_dir
+from txnrisk.session import fresh_dir, job_dir
 from txnrisk.sources.tables import read_table
 
 # Business schema of a transaction batch: required columns and their types.
@@ -72,8 +72,8 @@ def validate_transaction_batch(spark: SparkSession, data_dir: str, out_dir: str
     txns = read_table(spark, data_dir, "card_txns")
     report = batch_checks(txns)
     passed = report.where(F.col("check_name") == "batch").first()["passed"]
-    txns.withColumn("is_valid", F.lit(bool(passed))).write.mode("overwrite").parquet(
-        out_dir or job_dir(spark, "validated_batch")
+    txns.withColumn("is_valid", F.lit(bool(passed))).write.parquet(
+        fresh_dir(out_dir or job_dir(spark, "validated_batch"))
     )
     return report
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import V_COLUMNS, clean_double
 from txnrisk.operators.cleaning import impute
 from txnrisk.operators.features import behavioural_frame
-from txnrisk.session import cut_lineage, job_dir
+from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import read_table
 
 REQUIRED = ["transaction_id", "amount", *V_COLUMNS]
@@ -56,10 +56,11 @@ def batch_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     labelled, counts = prepare(read_table(spark, data_dir, "card_txns"))
     observed = counts.pop("_observation")
     features = feature_table(labelled)
-    features.write.mode("overwrite").parquet(out_dir or job_dir(spark, "feature_table"))
+    target = fresh_dir(out_dir or job_dir(spark, "feature_table"))
+    features.write.parquet(target)
     labelled_rows = observed.get["rows"]
     counts["labelled"] = labelled_rows
-    counts["featured"] = spark.read.parquet(out_dir or job_dir(spark, "feature_table")).count()
+    counts["featured"] = spark.read.parquet(target).count()
     order = ["loaded", "deduplicated", "imputed", "validated", "labelled", "featured"]
     return spark.createDataFrame([(s, int(counts[s])) for s in order], "stage string, rows bigint")
 

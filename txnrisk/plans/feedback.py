@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, parse_as_of, ts_literal
 from txnrisk.operators.joins import join_lookup
-from txnrisk.session import job_dir
+from txnrisk.session import fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
 
@@ -81,7 +81,7 @@ def feedback_collection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     feedback_export(
         everything, read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "customer_features"),
         read_table(spark, data_dir, "merchant_features"), as_of,
-    ).write.mode("overwrite").parquet(base + f"/export/{parse_as_of(as_of).strftime('%Y%m%d')}")
+    ).write.parquet(fresh_dir(base + f"/export/{parse_as_of(as_of).strftime('%Y%m%d')}"))
     return rows
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, parse_as_of, ts_literal
 from txnrisk.operators.drift import NUMERIC_FEATURES, compared_rows, concept_drift_table, long_values, psi_table, target_drift_table
-from txnrisk.session import job_dir
+from txnrisk.session import fresh_dir, job_dir
 
 # Drift types: threshold, severity when exceeded.
 DRIFT_TYPES = {
@@ -101,8 +101,8 @@ def hourly_drift_monitor(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
         .write.mode("append").parquet(state_path)
     report = {"as_of": when.isoformat(), "summary": [dict(zip(("metric_type", "metric_value", "threshold", "threshold_exceeded", "severity"), s)) for s in summary],
               "retrain": {"triggered": triggered, "reason": reason}}
-    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.mode("overwrite").text(
-        base + f"/reports/{when.strftime('%Y%m%d%H')}"
+    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(
+        fresh_dir(base + f"/reports/{when.strftime('%Y%m%d%H')}")
     )
     return result
 

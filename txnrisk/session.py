@@ -11,6 +11,9 @@ so lineage cuts and written tables survive the loss of an executor.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -68,6 +71,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark).rstrip("/"), "txnrisk", *parts])
 
 
+def fresh_dir(base: str) -> str:
+    """A new folder under ``base`` for one run's output.
+
+    Every run writes into its own folder, so no job ever replaces or deletes
+    data it did not create in the same run.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
