@@ -62,7 +62,10 @@ def batch_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     counts["labelled"] = labelled_rows
     counts["featured"] = spark.read.parquet(target).count()
     order = ["loaded", "deduplicated", "imputed", "validated", "labelled", "featured"]
-    return spark.createDataFrame([(s, int(counts[s])) for s in order], "stage string, rows bigint")
+    result = spark.createDataFrame([(s, int(counts[s])) for s in order], "stage string, rows bigint")
+    result.withColumn("feature_table", F.lit(target)).withColumn("recorded_at", F.current_timestamp()) \
+        .write.mode("append").parquet(job_dir(spark, "batch_etl_counts"))
+    return result
 
 
 BATCH_ETL_SQL = """
