@@ -126,3 +126,17 @@ def test_concept_drift_uses_complete_pairs(spark, sf_mid, frames):
             assert got[f]["r_baseline"] is None
         else:
             assert got[f]["r_baseline"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_wasserstein_matches_cdf_integral(spark, sf_mid, frames):
+    base, cur = frames
+    rows = drift.compared_rows(spark, sf_mid)
+    got = {r["feature"]: r["distance"] for r in drift.wasserstein_table(drift.long_values(rows)).collect()}
+    for f in ("amount", "v1", "v14"):
+        a = base[f].dropna().to_numpy()
+        b = cur[f].dropna().to_numpy()
+        grid = np.unique(np.concatenate([a, b]))
+        fa = np.searchsorted(np.sort(a), grid, side="right") / len(a)
+        fb = np.searchsorted(np.sort(b), grid, side="right") / len(b)
+        expected = float(np.sum(np.abs(fa - fb)[:-1] * np.diff(grid))) / a.std()
+        assert got[f] == pytest.approx(expected, rel=1e-9)

@@ -77,3 +77,12 @@ def test_descending_cumulative_many_buckets(frame):
     for _, row in got.sample(200, random_state=1).iterrows():
         expected = ((pdf["key"] == row["key"]) & (pdf["t"] >= row["s"])).sum()
         assert row["cum_n"] == expected
+
+
+def test_next_larger_score_across_buckets(frame):
+    pts = frame.groupBy("key", F.col("t").alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    got = descending_cumulative(pts, ["key"], "s", ["n"], rows_per_bucket=30, previous=True).toPandas()
+    for key, g in got.groupby("key"):
+        g = g.sort_values("s")
+        expected = list(g["s"].iloc[1:]) + [None]
+        assert [None if pd.isna(v) else v for v in g["next_s"]] == expected

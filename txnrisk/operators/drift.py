@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, V_COLUMNS, clean_double, elapsed_at, parse_as_of, safe_ratio, ts_literal
 from txnrisk.functions.stats import chi2_survival, kolmogorov_p_value
-from txnrisk.operators.ordering import descending_cumulative, exact_percentiles, with_row_index
+from txnrisk.operators.ordering import descending_cumulative, exact_percentiles
 from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
@@ -73,16 +73,29 @@ def _feature_frame(spark: SparkSession, features: list[str], name: str = "featur
 # ---------------------------------------------------------------- KS
 
 
-def ks_statistics(long: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Largest gap between the two empirical CDFs per feature, with n, m and the p-value."""
+def cdf_points(long: DataFrame) -> DataFrame:
+    """Per (feature, distinct value): both sides' empirical CDFs at the value and the next larger value.
+
+    One descending cumulative pass over (feature, value) counts gives, for
+    each value x, the rows >= x per side; the CDF at x is 1 - (rows > x) / n.
+    """
     pts = long.groupBy("feature", "value").agg(
         F.count_if(F.col("side") == "baseline").alias("nb"), F.count_if(F.col("side") == "current").alias("nc")
     )
     totals = pts.groupBy("feature").agg(F.sum("nb").alias("tot_b"), F.sum("nc").alias("tot_c"))
-    cum = descending_cumulative(pts.withColumn("_neg", -F.col("value")), ["feature"], "_neg", ["nb", "nc"])
-    gaps = cum.join(totals, "feature").groupBy("feature").agg(
-        F.max(F.abs(F.col("cum_nb") / F.col("tot_b") - F.col("cum_nc") / F.col("tot_c"))).alias("_d"),
-        F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c"),
+    cum = descending_cumulative(pts, ["feature"], "value", ["nb", "nc"], previous=True)
+    fb = F.lit(1.0) - F.try_divide((F.col("cum_nb") - F.col("nb")).cast("double"), F.col("tot_b").cast("double"))
+    fc = F.lit(1.0) - F.try_divide((F.col("cum_nc") - F.col("nc")).cast("double"), F.col("tot_c").cast("double"))
+    return cum.join(F.broadcast(totals), "feature").select(
+        "feature", "value", F.col("next_value"), "tot_b", "tot_c", fb.alias("fb"), fc.alias("fc")
+    )
+
+
+def ks_statistics(long: DataFrame, features: list[str] = NUMERIC_FEATURES, cdf: DataFrame | None = None) -> DataFrame:
+    """Largest gap between the two empirical CDFs per feature, with n, m and the p-value."""
+    cdf = cdf if cdf is not None else cdf_points(long)
+    gaps = cdf.groupBy("feature").agg(
+        F.max(F.abs(F.col("fb") - F.col("fc"))).alias("_d"), F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c"),
     )
     found = {r["feature"]: r for r in gaps.collect()}
     rows = []
@@ -277,24 +290,20 @@ def drift_concept(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 # ---------------------------------------------------------------- dataset drift
 
 
-def wasserstein_table(long: DataFrame) -> DataFrame:
-    """W1 distance between the two sides per feature, divided by the baseline population deviation."""
-    pts = long.groupBy("feature", "value").agg(
-        F.count_if(F.col("side") == "baseline").alias("nb"), F.count_if(F.col("side") == "current").alias("nc")
+def wasserstein_table(long: DataFrame, cdf: DataFrame | None = None) -> DataFrame:
+    """W1 distance between the two sides per feature, divided by the baseline population deviation.
+
+    W1 = sum over distinct values x of |F_b(x) - F_c(x)| times the gap to the next larger value.
+    """
+    cdf = cdf if cdf is not None else cdf_points(long)
+    spread = long.groupBy("feature").agg(F.stddev_pop(F.when(F.col("side") == "baseline", F.col("value"))).alias("sb"))
+    gap = F.abs(F.col("fb") - F.col("fc")) * (F.col("next_value") - F.col("value"))
+    w1 = cdf.groupBy("feature").agg(
+        F.sum(F.coalesce(gap, F.lit(0.0))).alias("_w1"), F.first("tot_b").alias("tot_b"), F.first("tot_c").alias("tot_c")
     )
-    totals = long.groupBy("feature").agg(
-        F.count_if(F.col("side") == "baseline").alias("tot_b"), F.count_if(F.col("side") == "current").alias("tot_c"),
-        F.stddev_pop(F.when(F.col("side") == "baseline", F.col("value"))).alias("sb"),
-    )
-    cum = descending_cumulative(pts.withColumn("_neg", -F.col("value")), ["feature"], "_neg", ["nb", "nc"])
-    indexed = with_row_index(cum, [F.col("value")], "value", partition_by=["feature"], name="_i")
-    nxt = indexed.select("feature", (F.col("_i") - 1).alias("_i"), F.col("value").alias("_next"))
-    segs = indexed.join(nxt, ["feature", "_i"]).join(totals, "feature")
-    gap = F.abs(F.col("cum_nb") / F.col("tot_b") - F.col("cum_nc") / F.col("tot_c")) * (F.col("_next") - F.col("value"))
-    w1 = segs.groupBy("feature").agg(F.sum(gap).alias("_w1"))
-    return totals.join(w1, "feature", "left").select(
+    return w1.join(spread, "feature", "left").select(
         "feature", "tot_b", "tot_c",
-        F.when((F.col("tot_b") > 0) & (F.col("tot_c") > 0), F.try_divide(F.coalesce("_w1", F.lit(0.0)), F.col("sb"))).alias("distance"),
+        F.when((F.col("tot_b") > 0) & (F.col("tot_c") > 0), F.try_divide(F.col("_w1"), F.col("sb"))).alias("distance"),
     )
 
 
@@ -329,8 +338,9 @@ def dataset_drift_table(rows: DataFrame, numeric: list[str] = NUMERIC_FEATURES,
     """
     categorical = list(categorical)
     long = long_values(rows, numeric)
-    ks = ks_statistics(long, numeric).select(F.col("feature").alias("column_name"), "_ord", "p_value", F.col("tot_b").alias("nb"))
-    ws = wasserstein_table(long).select(F.col("feature").alias("column_name"), "distance")
+    cdf = cdf_points(long).cache()
+    ks = ks_statistics(long, numeric, cdf).select(F.col("feature").alias("column_name"), "_ord", "p_value", F.col("tot_b").alias("nb"))
+    ws = wasserstein_table(long, cdf).select(F.col("feature").alias("column_name"), "distance")
     num = ks.join(ws, "column_name", "left").select(
         "column_name", "_ord",
         F.when(F.col("nb") <= small_baseline, F.col("p_value")).otherwise(F.col("distance")).alias("statistic"),

@@ -201,23 +201,34 @@ def descending_cumulative(
     values: list[str],
     rows_per_bucket: int = 2_000_000,
     max_buckets: int = 4096,
+    previous: bool = False,
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same keys with score >= this row's.
 
     ``df`` holds one row per (keys, score).  Scores are cut into range buckets
     (highest first); each (keys, bucket) is summed locally by a window and
     shifted by the totals of the higher buckets, read from a table with one
-    row per (keys, bucket).  No key's scores are gathered in one task.
+    row per (keys, bucket).  No key's scores are gathered in one task.  With
+    ``previous`` the next larger score of the same keys is added as
+    ``next_<score>`` (null for the largest), carried across bucket edges by
+    the same small table.
     """
     bounds = range_bounds(df, score, rows_per_bucket, max_buckets)
     # Bucket 0 holds the highest scores: count the boundaries above the score.
     bucket = sum((F.when(F.col(score) < F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0)) if bounds else F.lit(0)
     tagged = df.withColumn(BLOCK, bucket)
-    totals = tagged.groupBy(*keys, BLOCK).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    totals = tagged.groupBy(*keys, BLOCK).agg(*[F.sum(v).alias(f"_t_{v}") for v in values], F.min(score).alias("_low"))
     higher = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, BLOCK, *[F.coalesce(F.sum(f"_t_{v}").over(higher), F.lit(0)).alias(f"_o_{v}") for v in values])
+    offsets = totals.select(
+        *keys, BLOCK,
+        *[F.coalesce(F.sum(f"_t_{v}").over(higher), F.lit(0)).alias(f"_o_{v}") for v in values],
+        F.lag("_low").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("_edge"),
+    )
     local = Window.partitionBy(*keys, BLOCK).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = tagged.join(offsets, [*keys, BLOCK])
     for v in values:
         out = out.withColumn(f"cum_{v}", F.sum(v).over(local) + F.col(f"_o_{v}"))
-    return out.drop(BLOCK, *[f"_o_{v}" for v in values])
+    if previous:
+        before = Window.partitionBy(*keys, BLOCK).orderBy(F.col(score).desc())
+        out = out.withColumn(f"next_{score}", F.coalesce(F.lag(score).over(before), F.col("_edge")))
+    return out.drop(BLOCK, "_edge", *[f"_o_{v}" for v in values])
