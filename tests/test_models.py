@@ -57,11 +57,11 @@ def test_forest_and_isolation_quality(spark, sf_mid):
     assert _auc(iso, "neg") >= 0.7
 
 
-def test_linear_attributions_add_up(spark, sf_small):
+def test_attributions_add_up(spark, sf_small):
     att = models.explain_predictions(spark, sf_small)
-    sums = att.groupBy("transaction_id").agg(
-        F.sum("attribution").alias("s"), F.first("base_value").alias("b"), F.first("margin").alias("m")
+    sums = att.groupBy("model", "transaction_id").agg(
+        F.sum("attribution").alias("s"), F.first("base_value").alias("b"), F.first("score").alias("m")
     ).collect()
-    assert sums
+    assert {r["model"] for r in sums} == {"logistic", "random_forest"}
     for r in sums:
         assert r["s"] + r["b"] == pytest.approx(r["m"], rel=1e-9, abs=1e-9)
