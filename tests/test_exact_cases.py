@@ -1,9 +1,5 @@
 """Small exact cases built in the test, including empty, all-null, constant and one-class inputs."""
 
-import math
-
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,7 +99,7 @@ def test_rolling_std_matches_population_values(sample):
     assert [out[t] for t, _, _ in SAMPLE] == pytest.approx(expected, abs=1e-6)
 
 
-def test_ewm_matches_reference_values(sample):
+def test_ewm_matches_known_values(sample):
     out = {r["transaction_id"]: r for r in windows.smoothed_amounts(sample).collect()}
     means = [100, 83.333333, 122.222222, 106.481481, 120.987654]
     stds = [0, 35.355339, 72.721809, 61.486138, 54.220652]
@@ -123,6 +119,3 @@ def test_auc_ties_and_one_class(spark):
 def test_empty_input_gives_empty_curve(spark):
     df = spark.createDataFrame([], "model_version string, probability double, label int, prediction int")
     assert evaluation.metric_table(df).count() == 0
-    assert math.isnan(float("nan"))
-    assert np.isnan(np.nan)
-    assert pd.isna(None)

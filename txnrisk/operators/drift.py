@@ -175,7 +175,7 @@ def drift_chi_square(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
 
 
 def psi_table(long: DataFrame, group: list[str], features: list[str] | None = None, bins: int = 10,
-              reference: str = "baseline", other: str = "current") -> DataFrame:
+              base_side: str = "baseline", other: str = "current") -> DataFrame:
     """PSI per (group..., feature) over ``bins`` equal-width bins of the pooled range.
 
     ``long`` holds (group..., side, feature, value).  The pooled range is a
@@ -189,7 +189,7 @@ def psi_table(long: DataFrame, group: list[str], features: list[str] | None = No
         F.least(F.floor((F.col("value") - F.col("_lo")) * (F.lit(float(bins)) / width)), F.lit(bins - 1))
     )
     counts = long.join(ranges, keys).groupBy(*keys, b.alias("_bin")).agg(
-        F.count_if(F.col("side") == reference).alias("nb"), F.count_if(F.col("side") == other).alias("nc")
+        F.count_if(F.col("side") == base_side).alias("nb"), F.count_if(F.col("side") == other).alias("nc")
     )
     w = Window.partitionBy(*keys)
     shares = counts.select(
