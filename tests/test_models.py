@@ -65,3 +65,19 @@ def test_attributions_add_up(spark, sf_small):
     assert {r["model"] for r in sums} == {"logistic", "random_forest"}
     for r in sums:
         assert r["s"] + r["b"] == pytest.approx(r["m"], rel=1e-9, abs=1e-9)
+
+
+def test_exact_neighbours_match_brute_force(spark, sf_mid):
+    import numpy as np
+
+    ready, _, _ = models.prepared_splits(spark, sf_mid)
+    pts = ready.select("transaction_id", *models.FEATURES).limit(800).cache()
+    pdf = pts.toPandas()
+    x = pdf[models.FEATURES].to_numpy(dtype=float)
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(d, np.inf)
+    expected = {pdf["transaction_id"][i]: np.sort(d[i])[:5] for i in range(len(pdf))}
+    got = {r["_key"]: r["_dist"] for r in models.exact_neighbours(pts, "transaction_id", models.FEATURES, 5, rows_per_cell=9).collect()}
+    assert set(got) == set(expected)
+    for key, dist in expected.items():
+        assert np.allclose(got[key], dist)

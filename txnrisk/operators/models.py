@@ -9,8 +9,9 @@
   drawn by hashing, trees are built in parallel with ``applyInPandas``, and
   the fitted forest (a few hundred small arrays) scores rows with
   ``mapInPandas``.
-* SMOTE needs each fraud row's nearest fraud neighbours; the fraud rows of
-  the training split are counted first and broadcast only under a bound.
+* SMOTE needs each fraud row's nearest fraud neighbours; they are found
+  exactly by a cell search on the time axis with verified radii, so no
+  fraud row set is broadcast and no pair is materialised as a row.
 """
 
 from __future__ import annotations
@@ -32,14 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double, hash_uniform
-from txnrisk.operators.ordering import percentile_map, with_row_index
+from txnrisk.operators.ordering import percentile_map, range_bounds, with_bucket, with_row_index
 from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
 FEATURES = ["elapsed_seconds", *V_COLUMNS, "amount"]
 SPLIT_SALT = "split"
 SPLIT_SHARES = (0.7, 0.1)
-SMOTE_BROADCAST_ROWS = 200_000
 
 
 # ---------------------------------------------------------------- training frame and splits
@@ -385,71 +385,123 @@ def isolation_forest(spark: SparkSession, data_dir: str, contamination: float =
 # ---------------------------------------------------------------- SMOTE
 
 
-def _nearest(x: np.ndarray, points: np.ndarray, k: int, exclude_self: np.ndarray | None) -> np.ndarray:
-    """Indices of the k nearest ``points`` to each row of ``x`` (Euclidean), excluding given indices."""
-    d = ((x[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
-    if exclude_self is not None:
-        d[np.arange(len(x)), exclude_self] = np.inf
-    k = min(k, points.shape[0] - (1 if exclude_self is not None else 0))
+def _nearest(x: np.ndarray, points: np.ndarray, k: int, exclude: np.ndarray | None, chunk: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Indices and distances of the k nearest ``points`` to each row of ``x`` (Euclidean)."""
+    k = min(k, points.shape[0] - (1 if exclude is not None else 0))
     if k <= 0:
-        return np.zeros((len(x), 0), dtype=np.int64)
-    idx = np.argpartition(d, k - 1, axis=1)[:, :k]
-    order = np.take_along_axis(d, idx, axis=1).argsort(axis=1, kind="stable")
-    return np.take_along_axis(idx, order, axis=1)
-
-
-def smote_rows(train: DataFrame, k: int = 5, seed: int = 42, max_minority: int = SMOTE_BROADCAST_ROWS) -> DataFrame:
+        return np.zeros((len(x), 0), dtype=np.int64), np.zeros((len(x), 0))
+    idx_out, dist_out = [], []
+    for start in range(0, len(x), chunk):
+        block = x[start:start + chunk]
+        d = ((block[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
+        if exclude is not None:
+            d[np.arange(len(block)), exclude[start:start + chunk]] = np.inf
+        idx = np.argpartition(d, k - 1, axis=1)[:, :k]
+        part = np.take_along_axis(d, idx, axis=1)
+        order = part.argsort(axis=1, kind="stable")
+        idx_out.append(np.take_along_axis(idx, order, axis=1))
+        dist_out.append(np.sqrt(np.take_along_axis(part, order, axis=1)))
+    return np.vstack(idx_out), np.vstack(dist_out)
+
+
+NEIGHBOUR_SCHEMA = "_key string, _nn array<string>, _dist array<double>, _verified boolean"
+
+
+def exact_neighbours(points: DataFrame, key: str, features: list[str], k: int = 5, lead: str = "elapsed_seconds",
+                     rows_per_cell: int = 2000) -> DataFrame:
+    """Each point's k nearest other points (Euclidean over ``features``), found exactly without all pairs.
+
+    Points are cut into range cells of ``lead``.  A point's candidates are
+    the points of its cell and of the cells within ``j`` of it; distances are
+    computed per cell with numpy (never emitted as rows).  Because the gap in
+    ``lead`` bounds the distance from below, a point whose k-th candidate
+    distance stays inside the searched ``lead`` range has its exact answer;
+    the others are searched again with ``j`` doubled, until the range spans
+    every cell.  Returns ``_key, _nn (keys), _dist``.
+    """
+    bounds = range_bounds(points, lead, rows_per_cell, 1_000_000)
+    edges = [-math.inf] + bounds + [math.inf]
+    ncell = len(bounds) + 1
+    tagged = cut_lineage(with_bucket(points.select(F.col(key).alias("_key"), *features), lead, bounds, "_cell"))
+    pending = tagged.select("_key", "_cell")
+    found = []
+    j = 1
+    while True:
+        cells = pending.select("_cell").distinct()
+        own = tagged.join(pending.select("_key"), "_key", "left_semi").withColumn("_t", F.col("_cell")).withColumn("_own", F.lit(True))
+        reach = F.sequence(F.greatest(F.col("_cell") - j, F.lit(0)), F.least(F.col("_cell") + j, F.lit(ncell - 1)))
+        cand = tagged.withColumn("_t", F.explode(reach)).join(
+            F.broadcast(cells.withColumnRenamed("_cell", "_t")), "_t", "left_semi"
+        ).withColumn("_own", F.lit(False))
+        span = j
+
+        def search(pdf: pd.DataFrame) -> pd.DataFrame:
+            t = int(pdf["_t"].iloc[0])
+            mine = pdf[pdf["_own"]]
+            others = pdf[~pdf["_own"]].reset_index(drop=True)
+            x_all = others[features].to_numpy(dtype=np.float64)
+            pos = {kk: i for i, kk in enumerate(others["_key"])}
+            x = mine[features].to_numpy(dtype=np.float64)
+            self_idx = np.array([pos[kk] for kk in mine["_key"]], dtype=np.int64)
+            idx, dist = _nearest(x, x_all, k, self_idx)
+            lo_cell, hi_cell = max(t - span, 0), min(t + span, ncell - 1)
+            lo, hi = edges[lo_cell], edges[hi_cell + 1]
+            everything = lo_cell == 0 and hi_cell == ncell - 1
+            lead_i = features.index(lead)
+            rows = []
+            for r, kk in enumerate(mine["_key"]):
+                have = idx.shape[1]
+                radius = dist[r, -1] if have else math.inf
+                xe = x[r, lead_i]
+                ok = everything or (have == k and xe - radius >= lo and xe + radius < hi)
+                rows.append((kk, [others["_key"].iloc[i] for i in idx[r]], [float(v) for v in dist[r]], bool(ok)))
+            return pd.DataFrame(rows, columns=["_key", "_nn", "_dist", "_verified"])
+
+        result = cut_lineage(own.unionByName(cand).groupBy("_t").applyInPandas(search, NEIGHBOUR_SCHEMA))
+        found.append(result.where(F.col("_verified")).drop("_verified"))
+        pending = result.where(~F.col("_verified")).select("_key").join(tagged.select("_key", "_cell"), "_key")
+        if pending.limit(1).count() == 0 or j >= ncell:
+            break
+        j *= 2
+    out = found[0]
+    for extra in found[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def smote_rows(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Training rows plus synthetic fraud rows x + g (y - x) until the classes balance.
 
-    y is one of x's ``k`` nearest fraud rows.  The fraud rows are counted and
-    broadcast only when there are at most ``max_minority``; synthetic rows
-    are generated in parallel from that shared matrix, each fraud row
-    producing floor or ceil of (negatives - positives) / positives rows.
+    y is one of x's ``k`` nearest fraud rows (exact, from ``exact_neighbours``);
+    each fraud row produces floor or ceil of (negatives - positives) /
+    positives rows, the neighbour and the gap g drawn from a hash of the row
+    id and the copy number.  Everything is joins and column arithmetic.
     """
-    spark = train.sparkSession
     _, neg, pos = class_weights(train)
     base = train.select("transaction_id", "label", F.lit(False).alias("synthetic"), *FEATURES)
     if pos == 0 or neg <= pos:
         return base
-    if pos > max_minority:
-        raise ValueError(f"{pos} minority rows exceed the broadcast bound {max_minority} for neighbour search")
-    # Bounded by max_minority rows: the neighbour search needs every fraud row on each task.
-    minority = train.where(F.col("label") == 1).select("transaction_id", *FEATURES).toPandas()
-    minority = minority.sort_values("transaction_id", kind="mergesort").reset_index(drop=True)
+    minority = train.where(F.col("label") == 1).select("transaction_id", *FEATURES)
+    neighbours = exact_neighbours(minority, "transaction_id", FEATURES, k)
     extra = neg - pos
-    counts = np.full(pos, extra // pos, dtype=np.int64)
-    counts[: extra % pos] += 1
-    shared = spark.sparkContext.broadcast({
-        "x": minority[FEATURES].to_numpy(dtype=np.float64), "counts": counts, "k": k, "seed": seed,
-    })
-    starts = spark.createDataFrame(pd.DataFrame({"_i": np.arange(pos, dtype=np.int64)})).repartition(
-        max(1, min(200, pos // 1000 + 1)), "_i"
+    ranked = with_row_index(
+        minority.select("transaction_id").withColumn("_u", hash_uniform(f"smote-{seed}", "transaction_id")),
+        [F.col("_u"), F.col("transaction_id")], "_u", name="_r",
+    )
+    copies = F.lit(extra // pos) + F.when(F.col("_r") < F.lit(extra % pos), 1).otherwise(0)
+    plan = ranked.select("transaction_id", copies.alias("_c")).where(F.col("_c") > 0).join(
+        neighbours.withColumnRenamed("_key", "transaction_id"), "transaction_id"
+    )
+    draws = plan.select("transaction_id", "_nn", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_j"))
+    pick = F.pmod(F.xxhash64("transaction_id", "_j", F.lit(seed)), F.size("_nn")) + 1
+    gap = F.pmod(F.xxhash64("transaction_id", "_j", F.lit(seed + 1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = draws.select("transaction_id", F.element_at("_nn", pick.cast("int")).alias("_y"), gap.alias("_g"))
+    x = minority.select("transaction_id", *[F.col(c).alias(f"_x_{c}") for c in FEATURES])
+    y = minority.select(F.col("transaction_id").alias("_y"), *[F.col(c).alias(f"_y_{c}") for c in FEATURES])
+    synthetic = chosen.join(x, "transaction_id").join(y, "_y").select(
+        F.lit(None).cast("string").alias("transaction_id"), F.lit(1).alias("label"), F.lit(True).alias("synthetic"),
+        *[(F.col(f"_x_{c}") + F.col("_g") * (F.col(f"_y_{c}") - F.col(f"_x_{c}"))).alias(c) for c in FEATURES],
     )
-
-    def generate(batches):
-        data = shared.value
-        x_all, counts_all = data["x"], data["counts"]
-        for pdf in batches:
-            idx = pdf["_i"].to_numpy()
-            nn = _nearest(x_all[idx], x_all, data["k"], idx)
-            rows = []
-            for row, i in enumerate(idx):
-                rng = np.random.default_rng(data["seed"] * 1_000_003 + int(i))
-                for _ in range(int(counts_all[i])):
-                    if nn.shape[1] == 0:
-                        y = x_all[i]
-                    else:
-                        y = x_all[nn[row, rng.integers(nn.shape[1])]]
-                    g = rng.random()
-                    rows.append(x_all[i] + g * (y - x_all[i]))
-            out = pd.DataFrame(np.array(rows).reshape(-1, len(FEATURES)), columns=FEATURES)
-            out.insert(0, "synthetic", True)
-            out.insert(0, "label", 1)
-            out.insert(0, "transaction_id", None)
-            yield out
-
-    schema = "transaction_id string, label int, synthetic boolean, " + ", ".join(f"{c} double" for c in FEATURES)
-    synthetic = starts.mapInPandas(generate, schema)
     return base.unionByName(synthetic)
 
 

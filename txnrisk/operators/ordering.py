@@ -49,11 +49,21 @@ def range_bounds(df: DataFrame, column: str, rows_per_bucket: int, max_buckets:
     return sorted({float(b) for b in approx if b is not None})
 
 
-def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    """Number of boundaries <= value: a bucket id in 0..len(bounds)."""
+def with_bucket(df: DataFrame, column: str, bounds: list[float], name: str = BLOCK, descending: bool = False) -> DataFrame:
+    """Add ``name``: the range bucket of ``column`` among sorted ``bounds`` (binary search in the JVM).
+
+    Ascending, bucket i holds values in [bounds[i-1], bounds[i]); descending
+    numbers the buckets from the top, so bucket 0 holds the largest values.
+    """
     if not bounds:
-        return F.lit(0)
-    return sum((F.when(value >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+        return df.withColumn(name, F.lit(0))
+    from pyspark.ml.feature import Bucketizer
+
+    tmp = f"{name}_asc"
+    splits = [-float("inf"), *bounds, float("inf")]
+    cut = Bucketizer(splits=splits, inputCol=column, outputCol=tmp, handleInvalid="keep").transform(df)
+    asc = F.col(tmp).cast("int")
+    return cut.withColumn(name, (F.lit(len(bounds)) - asc) if descending else asc).drop(tmp)
 
 
 def with_row_index(
@@ -75,7 +85,7 @@ def with_row_index(
     """
     keys = list(partition_by or [])
     bounds = range_bounds(df, lead, rows_per_bucket, max_buckets)
-    tagged = df.withColumn(BLOCK, _bucket_of(F.col(lead), bounds))
+    tagged = with_bucket(df, lead, bounds)
     counts = tagged.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, BLOCK, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
@@ -214,9 +224,8 @@ def descending_cumulative(
     the same small table.
     """
     bounds = range_bounds(df, score, rows_per_bucket, max_buckets)
-    # Bucket 0 holds the highest scores: count the boundaries above the score.
-    bucket = sum((F.when(F.col(score) < F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0)) if bounds else F.lit(0)
-    tagged = df.withColumn(BLOCK, bucket)
+    # Bucket 0 holds the highest scores.
+    tagged = with_bucket(df, score, bounds, descending=True)
     totals = tagged.groupBy(*keys, BLOCK).agg(*[F.sum(v).alias(f"_t_{v}") for v in values], F.min(score).alias("_low"))
     higher = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
