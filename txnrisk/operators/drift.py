@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import DEFAULT_AS_OF, V_COLUMNS, clean_double, elapsed_at, parse_as_of, safe_ratio, ts_literal
+from txnrisk.functions.columns import DEFAULT_AS_OF, V_COLUMNS, clean_double, elapsed_at, parse_as_of, ts_literal
 from txnrisk.functions.stats import chi2_survival, kolmogorov_p_value
 from txnrisk.operators.ordering import descending_cumulative, exact_percentiles
 from txnrisk.session import cut_lineage, fresh_dir, job_dir

@@ -15,7 +15,7 @@ from txnrisk.functions.columns import V_COLUMNS, clean_double, parse_iso_utc
 from txnrisk.operators.aggregations import customer_amounts, merchant_amounts, pair_amounts
 from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.ordering import CARRY, INDEX, trailing_blocks, with_row_index
-from txnrisk.operators.windows import TIME_ORDER, prior_transactions, time_order
+from txnrisk.operators.windows import TIME_ORDER, time_order
 from txnrisk.sources.tables import latest_copy, read_table
 
 # Amount buckets: upper bound (inclusive) and name; above the last bound is 'huge'.
