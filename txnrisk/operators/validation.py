@@ -102,18 +102,25 @@ UNION ALL SELECT 'batch', sum(violations), sum(violations) = 0 FROM r
 
 
 def _exact_distinct(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact distinct non-null values per column (NaN as null), via a (column, value) unpivot."""
+    """Distinct non-null values per column (NaN as null), via a (column, value fingerprint) unpivot.
+
+    Each value is shuffled as a 96-bit fingerprint (a 64-bit and an
+    independent 32-bit hash of the typed value) instead of its text, so a
+    long device id costs as much as a short code; two distinct values share a
+    fingerprint with probability about n^2 / 2^97, negligible even for 10^12
+    distinct values.  Map-side partial aggregation removes repeats first.
+    """
     pairs = df.select(F.explode(F.array(*[
         F.struct(
-            F.lit(c).alias("c"),
-            F.when(~_missing(df, c), F.col(c).cast("string")).alias("v"),
+            F.lit(i).alias("c"),
+            F.when(~_missing(df, c), F.xxhash64(F.col(c))).alias("h1"),
+            F.when(~_missing(df, c), F.hash(F.col(c))).alias("h2"),
         )
-        for c in columns
-    ])).alias("p")).select("p.c", "p.v")
-    distinct = pairs.where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("_k"))
-    counts = distinct.groupBy("c").agg(F.count(F.lit(1)).alias("distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "c string")
-    return names.join(counts, "c", "left").select("c", F.coalesce("distinct", F.lit(0)).alias("distinct"))
+        for i, c in enumerate(columns)
+    ])).alias("p")).select("p.c", "p.h1", "p.h2")
+    distinct = pairs.where(F.col("h1").isNotNull()).groupBy("c", "h1", "h2").agg(F.count(F.lit(1)).alias("_k"))
+    counts = {r["c"]: int(r["distinct"]) for r in distinct.groupBy("c").agg(F.count(F.lit(1)).alias("distinct")).collect()}
+    return df.sparkSession.createDataFrame([(c, counts.get(i, 0)) for i, c in enumerate(columns)], "c string, distinct bigint")
 
 
 def quality_checks(txns: DataFrame) -> DataFrame:
