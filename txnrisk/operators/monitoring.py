@@ -140,11 +140,18 @@ FROM api_requests WHERE deployment = 'canary' GROUP BY 1
 SERVICE_RULES = [
     ("HighErrorRate", "critical", "error_ratio > 0.05", 5),
     ("ElevatedErrorRate", "warning", "error_ratio > 0.01", 10),
+    ("HighServerErrors", "critical", "errors >= 5", 2),
     ("HighLatencyP95", "warning", "p95_s > 0.1", 5),
     ("VeryHighLatencyP95", "critical", "p95_s > 0.5", 2),
+    ("HighLatencyP50", "warning", "p50_s > 0.05", 10),
+    ("HighTimeoutRate", "warning", "timeout_ratio > 0.02", 5),
     ("HighRejectionRate", "warning", "rejection_ratio > 0.1", 5),
+    ("HighClientErrorRate", "warning", "client_error_ratio > 0.1", 10),
     ("LowSuccessRate", "critical", "success_ratio < 0.9", 5),
+    ("CanaryErrorRate", "critical", "canary_error_ratio > 0.05", 5),
+    ("SingleClientDominance", "warning", "top_client_share > 0.8", 15),
     ("TrafficSpike", "warning", "rate_5m > 3 * rate_1h", 5),
+    ("TrafficDrop", "warning", "rate_5m < 0.2 * rate_1h", 10),
     ("NoTraffic", "critical", "requests = 0", 15),
 ]
 
@@ -156,16 +163,28 @@ def minute_metrics(requests: DataFrame) -> DataFrame:
     rates are trailing range frames per route-free series, computed with
     bucketed windows of bounded width.
     """
-    per_minute = requests.groupBy(F.date_trunc("minute", "requested_at").alias("minute")).agg(
+    minute = F.date_trunc("minute", "requested_at").alias("minute")
+    canary = F.col("deployment") == "canary"
+    per_minute = requests.groupBy(minute).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") >= 500).alias("errors"),
         F.count_if(F.col("status_code") == 429).alias("rejections"),
+        F.count_if(F.col("status_code").between(400, 499) & (F.col("status_code") != 429)).alias("client_errors"),
         F.count_if(F.col("status_code").between(200, 299)).alias("successes"),
-        F.percentile_approx(F.col("latency_ms") / 1000.0, 0.95, 1000).alias("p95_s"),
+        F.count_if(F.col("latency_ms").isNull()).alias("timeouts"),
+        F.count_if(canary).alias("canary_requests"),
+        F.count_if(canary & ((F.col("status_code") >= 500) | F.col("latency_ms").isNull())).alias("canary_errors"),
+        F.percentile_approx(F.col("latency_ms") / 1000.0, [0.5, 0.95], 1000).alias("_q"),
+    ).withColumn("p50_s", F.col("_q")[0]).withColumn("p95_s", F.col("_q")[1]).drop("_q")
+    top_client = requests.groupBy(minute, "client_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("minute").agg(
+        F.max("_n").alias("top_client")
     )
+    per_minute = per_minute.join(top_client, "minute", "left")
     span = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    dense = grid.join(per_minute, "minute", "left").fillna(0, subset=["requests", "errors", "rejections", "successes"])
+    counts = ["requests", "errors", "rejections", "client_errors", "successes", "timeouts", "canary_requests",
+              "canary_errors", "top_client"]
+    dense = grid.join(per_minute, "minute", "left").fillna(0, subset=counts)
     day = F.date_trunc("day", "minute")
     t = F.unix_seconds("minute")
     # Trailing frames are at most an hour long; partitioning by day with a one-hour overlap keeps them exact.
@@ -176,8 +195,12 @@ def minute_metrics(requests: DataFrame) -> DataFrame:
     w60 = Window.partitionBy("_part").orderBy(t).rangeBetween(-59 * 60, 0)
     n = F.col("requests")
     return overlap.select(
-        "minute", "requests", "p95_s",
+        "minute", "requests", "errors", "p50_s", "p95_s",
         safe_ratio(F.col("errors"), n).alias("error_ratio"),
+        safe_ratio(F.col("timeouts"), n).alias("timeout_ratio"),
+        safe_ratio(F.col("client_errors"), n).alias("client_error_ratio"),
+        safe_ratio(F.col("canary_errors"), F.col("canary_requests")).alias("canary_error_ratio"),
+        safe_ratio(F.col("top_client"), n).alias("top_client_share"),
         safe_ratio(F.col("rejections"), n).alias("rejection_ratio"),
         F.when(n > 0, F.col("successes") / n).otherwise(F.lit(1.0)).alias("success_ratio"),
         (F.sum("requests").over(w5) / F.lit(300.0)).alias("rate_5m"),
