@@ -1,13 +1,12 @@
 """Batch preparation job: load, clean, validate, preprocess and build the behavioural feature table.
 
-Stage row counts are taken with ``Observation`` metrics on the stages
-themselves, so counting adds no extra scans; the feature table is written
-once at the end.
+Stage row counts are counts of checkpointed stage outputs (cheap scans of
+already-materialised data); the feature table is written once at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double
@@ -32,9 +31,8 @@ def prepare(txns: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         raise ValueError(f"required columns missing: {', '.join(missing)}")
     counts["validated"] = counts["imputed"]
     labelled = cut_lineage(imputed.where(F.col("is_fraud").isNotNull()))
-    observed = Observation("labelled")
-    labelled = labelled.observe(observed, F.count(F.lit(1)).alias("rows"))
-    return labelled, counts | {"_observation": observed}
+    counts["labelled"] = labelled.count()
+    return labelled, counts
 
 
 def feature_table(labelled: DataFrame) -> DataFrame:
@@ -54,12 +52,9 @@ def feature_table(labelled: DataFrame) -> DataFrame:
 def batch_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: row counts of each batch preparation stage; the feature table is written out."""
     labelled, counts = prepare(read_table(spark, data_dir, "card_txns"))
-    observed = counts.pop("_observation")
     features = feature_table(labelled)
     target = fresh_dir(out_dir or job_dir(spark, "feature_table"))
     features.write.parquet(target)
-    labelled_rows = observed.get["rows"]
-    counts["labelled"] = labelled_rows
     counts["featured"] = spark.read.parquet(target).count()
     order = ["loaded", "deduplicated", "imputed", "validated", "labelled", "featured"]
     result = spark.createDataFrame([(s, int(counts[s])) for s in order], "stage string, rows bigint")
