@@ -132,7 +132,9 @@ def exact_percentiles(
     and ``q`` the target ranks are floor and ceil of (n - 1) q.  A quantile
     sketch with rank error n / ``accuracy`` gives a value bracket around them;
     one pass counts the rows below the bracket, and only rows inside it
-    (about 6 n / ``accuracy`` per target) are ranked by a window.  The bracket
+    (about 6 n / ``accuracy`` per target) are ranked by a window; brackets
+    still larger than ``accuracy`` rows are narrowed once more by a grid
+    sketch of their own rows (``_narrow_brackets``).  The bracket
     table has one row per (group, q) and is broadcast only after its size
     has been checked against ``max_groups``.
     """
@@ -179,6 +181,7 @@ def exact_percentiles(
     joined = rows.join(F.broadcast(table), by)
     below = joined.where(F.col("_v") < F.col("_lo")).groupBy(*by, "q").agg(F.count(F.lit(1)).alias("_below"))
     inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    inside, below = _narrow_brackets(inside, below, by, accuracy)
     rank = Window.partitionBy(*by, "q").orderBy("_v")
     ranked = (
         inside.withColumn("_rn", F.row_number().over(rank) - 1)
@@ -196,6 +199,43 @@ def exact_percentiles(
     return result.drop("_all")
 
 
+def _narrow_brackets(inside: DataFrame, below: DataFrame, by: list[str], accuracy: int) -> tuple[DataFrame, DataFrame]:
+    """Second bracket level for (group, q) pairs whose bracket still holds more than ``accuracy`` rows.
+
+    A grid sketch over only the bracket's rows (G points, G at most 1,000 and
+    at most a tenth of the smallest such bracket, so grid steps span at least
+    ten rows) narrows each target to two grid steps on either side; the rows
+    between the old and the new lower edge are added to the count below.
+    """
+    counts = inside.groupBy(*by, "q").agg(F.count(F.lit(1)).alias("_m"))
+    big = counts.where(F.col("_m") > F.lit(accuracy)).cache()
+    stats = big.agg(F.count(F.lit(1)).alias("k"), F.min("_m").alias("m")).first()
+    if not stats["k"]:
+        return inside, below
+    grid_n = int(min(1000, max(10, stats["m"] // 10)))
+    grid = [i / grid_n for i in range(grid_n + 1)]
+    sketch = inside.join(F.broadcast(big.select(*by, "q")), [*by, "q"]).groupBy(*by, "q").agg(
+        F.percentile_approx("_v", grid, accuracy).alias("_grid"), F.count(F.lit(1)).alias("_m"),
+        F.first("_r0").alias("_r0"), F.first("_r1").alias("_r1"),
+    )
+    local = sketch.join(below, [*by, "q"], "left").withColumn("_b", F.coalesce(F.col("_below"), F.lit(0)))
+    step = F.lit(float(grid_n)) / F.col("_m").cast("double")
+    i_lo = F.greatest(F.floor((F.col("_r0") - F.col("_b")).cast("double") * step) - 2, F.lit(0)).cast("int")
+    i_hi = F.least(F.ceil((F.col("_r1") - F.col("_b")).cast("double") * step) + 2, F.lit(grid_n)).cast("int")
+    narrow = local.select(
+        *by, "q", F.element_at("_grid", i_lo + 1).alias("_lo2"), F.element_at("_grid", i_hi + 1).alias("_hi2")
+    )
+    marked = inside.join(F.broadcast(narrow), [*by, "q"], "left")
+    lo = F.coalesce(F.col("_lo2"), F.col("_lo"))
+    hi = F.coalesce(F.col("_hi2"), F.col("_hi"))
+    skipped = marked.where(F.col("_v") < lo).groupBy(*by, "q").agg(F.count(F.lit(1)).alias("_skipped"))
+    below = below.join(skipped, [*by, "q"], "full").select(
+        *by, "q", (F.coalesce(F.col("_below"), F.lit(0)) + F.coalesce(F.col("_skipped"), F.lit(0))).alias("_below")
+    )
+    inside = marked.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).drop("_lo2", "_hi2")
+    return inside, below
+
+
 def percentile_map(df: DataFrame, value: str, probs: list[float]) -> dict[float, float | None]:
     """Table-wide exact percentiles as fitted parameters (q -> value)."""
     out = {float(p): None for p in probs}
