@@ -244,3 +244,45 @@ WITH r AS (
 )
 SELECT transaction_id, created_at, reason IS NULL AS is_valid, reason FROM r
 """
+
+
+def _quality_sql() -> str:
+    from txnrisk.functions.columns import V_COLUMNS
+
+    columns = (["transaction_id", "customer_id", "merchant_id", "amount", "currency", "txn_time", "elapsed_seconds",
+                "customer_zip", "merchant_zip", "customer_country", "merchant_country", "device_id", "session_id",
+                "ip_address", "mcc", "transaction_type", "is_disputed", "source_system", "ingestion_timestamp"]
+               + V_COLUMNS + ["is_fraud", "analyst_reviewed"])
+    doubles = ["amount", "elapsed_seconds", *V_COLUMNS]
+    missing = "\nUNION ALL ".join(
+        f"SELECT 'missing' AS check_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+        + (f" OR isnan({c})" if c in doubles else "") + ") AS count FROM card_txns"
+        for c in columns
+    )
+    outliers = "\nUNION ALL ".join(
+        f"SELECT 'outliers' AS check_name, '{c}' AS column_name, (SELECT count(*) FROM card_txns, (SELECT avg({c}) AS m, "
+        f"stddev_samp({c}) AS s FROM card_txns WHERE NOT isnan({c})) st WHERE NOT isnan({c}) AND st.s > 0 "
+        f"AND abs({c} - st.m) / st.s > 5) AS count"
+        for c in doubles
+    )
+    group_cols = ", ".join(columns)
+    return f"""
+WITH n AS (SELECT count(*) AS n FROM card_txns),
+m AS ({missing}),
+d AS (SELECT 'duplicates' AS check_name, '*' AS column_name, coalesce(sum(k) FILTER (WHERE k > 1), 0) AS count
+      FROM (SELECT count(*) AS k FROM card_txns GROUP BY {group_cols})),
+o AS ({outliers}),
+r AS (
+  SELECT check_name, column_name, CAST(count AS BIGINT) AS count, count / (SELECT n FROM n) AS share,
+         count / (SELECT n FROM n) <= 0.05 AS passed FROM m
+  UNION ALL SELECT check_name, column_name, CAST(count AS BIGINT), count / (SELECT n FROM n),
+         count / (SELECT n FROM n) <= 0.01 FROM d
+  UNION ALL SELECT 'outliers', column_name, CAST(count AS BIGINT), count / (SELECT n FROM n), true FROM o
+)
+SELECT * FROM r
+UNION ALL SELECT 'batch', '*', (SELECT n FROM n), 1.0, bool_and(passed) FROM r WHERE check_name IN ('missing', 'duplicates')
+"""
+
+
+# Missing, duplicate and outlier profile of the transaction table in plain SQL.
+QUALITY_REPORT_SQL = _quality_sql()
