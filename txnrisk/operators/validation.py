@@ -286,3 +286,54 @@ UNION ALL SELECT 'batch', '*', (SELECT n FROM n), 1.0, bool_and(passed) FROM r W
 
 # Missing, duplicate and outlier profile of the transaction table in plain SQL.
 QUALITY_REPORT_SQL = _quality_sql()
+
+
+def _anomaly_sql() -> str:
+    from txnrisk.functions.columns import V_COLUMNS
+
+    strings = ["transaction_id", "customer_id", "merchant_id", "currency", "txn_time", "customer_zip", "merchant_zip",
+               "customer_country", "merchant_country", "device_id", "session_id", "ip_address", "transaction_type",
+               "source_system"]
+    doubles = ["amount", "elapsed_seconds", *V_COLUMNS]
+    numeric = ["amount", "elapsed_seconds", "mcc", *V_COLUMNS, "is_fraud"]
+    columns = (["transaction_id", "customer_id", "merchant_id", "amount", "currency", "txn_time", "elapsed_seconds",
+                "customer_zip", "merchant_zip", "customer_country", "merchant_country", "device_id", "session_id",
+                "ip_address", "mcc", "transaction_type", "is_disputed", "source_system", "ingestion_timestamp"]
+               + V_COLUMNS + ["is_fraud", "analyst_reviewed"])
+
+    def clean(c: str) -> str:
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in doubles else c
+
+    parts = []
+    for c in columns:
+        parts.append(f"SELECT 'null_share' AS check_name, '{c}' AS column_name, "
+                     f"count(*) FILTER (WHERE {clean(c)} IS NULL) / count(*) AS value FROM card_txns")
+    for c in numeric:
+        x = f"CAST({clean(c)} AS DOUBLE)"
+        parts.append(f"SELECT 'skewness', '{c}', CASE WHEN count({x}) < 3 OR stddev_pop({x}) = 0 THEN NULL "
+                     f"ELSE skewness({x}) END FROM card_txns HAVING count({x}) > 0")
+    for c in columns:
+        parts.append(f"SELECT 'constant', '{c}', count(DISTINCT {clean(c)}) / count(*) FROM card_txns")
+    for c in strings:
+        parts.append(f"SELECT 'cardinality', '{c}', CAST(count(DISTINCT {c}) AS DOUBLE) FROM card_txns")
+    body = "\nUNION ALL ".join(parts)
+    distinct = "\nUNION ALL ".join(f"SELECT '{c}' AS column_name, count(DISTINCT {clean(c)}) AS d FROM card_txns" for c in columns)
+    return f"""
+WITH v AS ({body}),
+dc AS ({distinct}),
+f AS (
+  SELECT v.check_name, v.column_name, v.value,
+    CASE v.check_name
+      WHEN 'null_share' THEN v.value > 0.3
+      WHEN 'skewness' THEN coalesce(abs(v.value) > 2, false)
+      WHEN 'constant' THEN dc.d <= 1 OR v.value < 0.01
+      ELSE v.value > 1000 END AS flagged
+  FROM v LEFT JOIN dc ON dc.column_name = v.column_name
+)
+SELECT check_name, column_name, CAST(value AS DOUBLE) AS value, flagged FROM f
+UNION ALL SELECT 'any_anomaly', '*', CAST(count(*) FILTER (WHERE flagged) AS DOUBLE), count(*) FILTER (WHERE flagged) > 0 FROM f
+"""
+
+
+# Column anomaly report of the transaction table in plain SQL.
+ANOMALY_REPORT_SQL = _anomaly_sql()
