@@ -12,7 +12,10 @@ so lineage cuts and written tables survive the loss of an executor.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +35,29 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> SparkSession:
+    """Send this package to the Python workers, once for each application.
+
+    Python functions of the jobs call package helpers, so every worker must be
+    able to import the package, wherever the program was started.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="run-")), "txnrisk_package.zip")
+        with zipfile.ZipFile(archive, "w") as out:
+            for folder, _, names in os.walk(package):
+                for name in sorted(n for n in names if n.endswith(".py")):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+    return spark
+
+
 def build_session(master: str = "local[*]", app: str = "txnrisk", **conf: str) -> SparkSession:
     """A session with the settings the jobs assume; extra ``conf`` wins."""
     builder = SparkSession.builder.master(master).appName(app)

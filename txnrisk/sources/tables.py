@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double
-from txnrisk.session import use_utc
+from txnrisk.session import ship_package, use_utc
 
 TABLES = (
     "card_txns",
@@ -45,7 +45,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy scan of one table under ``data_dir`` (local or any Hadoop-compatible store)."""
-    use_utc(spark)
+    ship_package(use_utc(spark))
     path = table_path(data_dir, name)
     try:
         return spark.read.parquet(path)
