@@ -17,16 +17,15 @@ from txnrisk.llm.phrase_index import contamination
 from txnrisk.llm.sharding import assign_shards, plan_map, row_sizes, slot_sizes
 
 SHARDS = 40
-MIN_SCORE = 0.4
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; the rest has no letters or fits no language.
+    """Keep documents in which a language can be recognised; the rest has no letters.
 
     The model learns from the documents that name their language.
     """
     found = identify(docs, fit_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select(*docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
