@@ -103,8 +103,9 @@ def drop_sparse(df: DataFrame, threshold: float = 0.5) -> tuple[DataFrame, DataF
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Job: missing share per column and whether it is dropped."""
-    report, _ = drop_sparse(read_table(spark, data_dir, "card_txns"), threshold)
+    """Job: write the transactions without their sparse columns; missing share per column and whether it is dropped."""
+    report, table = drop_sparse(read_table(spark, data_dir, "card_txns"), threshold)
+    table.write.parquet(fresh_dir(job_dir(spark, "dense_transactions")))
     return report
 
 

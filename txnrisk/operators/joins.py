@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, clean_double, parse_as_of, risk_level, ts_literal
 from txnrisk.session import fresh_dir, job_dir
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import existing_table, read_table
 
 BROADCAST_ROWS = 2_000_000
 
@@ -240,11 +240,8 @@ def append_prediction_log(spark: SparkSession, data_dir: str, log_dir: str | Non
     """
     rows = prediction_log(read_table(spark, data_dir, "predictions"))
     target = log_dir or job_dir(spark, "prediction_log")
-    try:
-        existing = spark.read.parquet(target).select("transaction_id")
-        new = rows.join(existing, "transaction_id", "left_anti")
-    except Exception:
-        new = rows
+    existing = existing_table(spark, target)
+    new = rows if existing is None else rows.join(existing.select("transaction_id"), "transaction_id", "left_anti")
     new.write.mode("append").parquet(target)
     return rows
 

@@ -41,7 +41,7 @@ def request_rates(requests: DataFrame, bucket_minutes: int = 5) -> DataFrame:
     n = F.col("requests")
     return t.select(
         "bucket_start", "route", "requests", "errors", "rejections", "successes",
-        (n / F.lit(float(bucket_minutes * 60))).alias("per_second"),
+        (n / F.lit(float(min(bucket_minutes, 60) * 60))).alias("per_second"),
         safe_ratio(F.col("errors"), n).alias("error_ratio"),
         safe_ratio(F.col("successes"), n).alias("success_ratio"),
         safe_ratio(F.col("rejections"), n).alias("rejection_ratio"),
@@ -107,7 +107,7 @@ def canary_hours(requests: DataFrame, max_error_rate: float = 0.05, max_p95_ms:
     canary = requests.where(F.col("deployment") == "canary").withColumn("hour", F.date_trunc("hour", "requested_at"))
     counts = canary.groupBy("hour").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_if((F.col("status_code") >= 500) | F.col("latency_ms").isNull()).alias("errors"),
+        F.count_if(F.col("status_code") >= 500).alias("errors"),
     )
     p95 = exact_percentiles(canary.select("hour", "latency_ms"), "latency_ms", [0.95], by=["hour"]).select(
         "hour", F.col("value").alias("p95_ms")
@@ -127,10 +127,10 @@ def canary_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CANARY_HEALTH_SQL = """
 SELECT date_trunc('hour', requested_at) AS hour, count(*) AS requests,
-  count(*) FILTER (WHERE status_code >= 500 OR latency_ms IS NULL) AS errors,
-  count(*) FILTER (WHERE status_code >= 500 OR latency_ms IS NULL) / count(*) AS error_rate,
+  count(*) FILTER (WHERE status_code >= 500) AS errors,
+  count(*) FILTER (WHERE status_code >= 500) / count(*) AS error_rate,
   quantile_cont(latency_ms, 0.95) AS p95_ms,
-  CASE WHEN count(*) FILTER (WHERE status_code >= 500 OR latency_ms IS NULL) / count(*) > 0.05
+  CASE WHEN count(*) FILTER (WHERE status_code >= 500) / count(*) > 0.05
          OR coalesce(quantile_cont(latency_ms, 0.95) > 100, false) THEN 'rollback' ELSE 'advance' END AS decision
 FROM api_requests WHERE deployment = 'canary' GROUP BY 1
 """
@@ -173,7 +173,7 @@ def minute_metrics(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("status_code").between(200, 299)).alias("successes"),
         F.count_if(F.col("latency_ms").isNull()).alias("timeouts"),
         F.count_if(canary).alias("canary_requests"),
-        F.count_if(canary & ((F.col("status_code") >= 500) | F.col("latency_ms").isNull())).alias("canary_errors"),
+        F.count_if(canary & (F.col("status_code") >= 500)).alias("canary_errors"),
         F.percentile_approx(F.col("latency_ms") / 1000.0, [0.5, 0.95], 1000).alias("_q"),
     ).withColumn("p50_s", F.col("_q")[0]).withColumn("p95_s", F.col("_q")[1]).drop("_q")
     top_client = requests.groupBy(minute, "client_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("minute").agg(
@@ -212,9 +212,8 @@ def minute_metrics(requests: DataFrame) -> DataFrame:
 def sustained(metrics: DataFrame, rules: list[tuple[str, str, str, int]] = SERVICE_RULES) -> DataFrame:
     """Runs of consecutive minutes where each rule holds; fired when a run lasts its duration.
 
-    Per rule, a run starts at a minute whose previous minute did not hold
-    (``lag`` over the rule's minutes, partitioned by rule and day with the
-    run split at day ends), and its length is the count of its minutes.
+    Runs are first found within each day, by many tasks; runs that meet at
+    midnight are then joined, over a table with one row for each run.
     """
     flags = metrics.select(
         "minute",
@@ -227,8 +226,14 @@ def sustained(metrics: DataFrame, rules: list[tuple[str, str, str, int]] = SERVI
     t = F.unix_seconds("minute") / 60
     w = Window.partitionBy("alert_name", F.date_trunc("day", "minute")).orderBy("minute")
     runs = flags.withColumn("_run", (t - F.row_number().over(w)).cast("long"))
-    return runs.groupBy("alert_name", "severity", "for_minutes", F.date_trunc("day", "minute").alias("_day"), "_run").agg(
+    runs = runs.groupBy("alert_name", "severity", "for_minutes", F.date_trunc("day", "minute").alias("_day"), "_run").agg(
         F.min("minute").alias("started_at"), F.max("minute").alias("ended_at"), F.count(F.lit(1)).alias("minutes"),
+    )
+    order = Window.partitionBy("alert_name").orderBy("started_at")
+    apart = F.coalesce(F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(order)) > 60, F.lit(True))
+    joined = runs.withColumn("_apart", apart.cast("int")).withColumn("_whole", F.sum("_apart").over(order))
+    return joined.groupBy("alert_name", "severity", "for_minutes", "_whole").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("minutes").alias("minutes"),
     ).select(
         "alert_name", "severity", "started_at", "ended_at", "minutes", "for_minutes",
         (F.col("minutes") >= F.col("for_minutes")).alias("fired"),

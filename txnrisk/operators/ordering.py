@@ -54,6 +54,7 @@ def with_bucket(df: DataFrame, column: str, bounds: list[float], name: str = BLO
 
     Ascending, bucket i holds values in [bounds[i-1], bounds[i]); descending
     numbers the buckets from the top, so bucket 0 holds the largest values.
+    Nulls have a bucket of their own where Spark sorts them: first ascending, last descending.
     """
     if not bounds:
         return df.withColumn(name, F.lit(0))
@@ -62,10 +63,19 @@ def with_bucket(df: DataFrame, column: str, bounds: list[float], name: str = BLO
     tmp = f"{name}_asc"
     splits = [-float("inf"), *bounds, float("inf")]
     cut = Bucketizer(splits=splits, inputCol=column, outputCol=tmp, handleInvalid="keep").transform(df)
-    asc = F.col(tmp).cast("int")
+    asc = F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.col(tmp).cast("int"))
     return cut.withColumn(name, (F.lit(len(bounds)) - asc) if descending else asc).drop(tmp)
 
 
+def join_on_equal_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join in which null keys match each other; the keys appear once."""
+    named = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return left.join(named, same).drop(*[f"_r_{k}" for k in keys])
+
+
 def with_row_index(
     df: DataFrame,
     order: list[Column],
@@ -77,7 +87,7 @@ def with_row_index(
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
-    ``lead`` is the leading sort column (ascending, never null); ``order`` is
+    ``lead`` is the leading sort column (ascending, nulls first); ``order`` is
     the full ordering and must start with it.  With ``partition_by`` the
     position restarts for every key, so a hot key is still numbered by many
     tasks: the buckets split it by ``lead`` and the offsets come from a small
@@ -92,7 +102,7 @@ def with_row_index(
     local = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     numbered = tagged.withColumn("_local", F.row_number().over(local) - 1)
     return (
-        numbered.join(offsets, [*keys, BLOCK])
+        join_on_equal_keys(numbered, offsets, [*keys, BLOCK])
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
         .drop("_local", "_offset", BLOCK)
     )
@@ -274,7 +284,7 @@ def descending_cumulative(
         F.lag("_low").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("_edge"),
     )
     local = Window.partitionBy(*keys, BLOCK).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(offsets, [*keys, BLOCK])
+    out = join_on_equal_keys(tagged, offsets, [*keys, BLOCK])
     for v in values:
         out = out.withColumn(f"cum_{v}", F.sum(v).over(local) + F.col(f"_o_{v}"))
     if previous:

@@ -58,7 +58,7 @@ def batch_checks(txns: DataFrame) -> DataFrame:
             F.count_if(any_null).alias("required_nulls"),
             F.count_if(F.col("amount") < 0).alias("negative_amount"),
             F.count_if(F.col("currency").isNotNull() & (F.length("currency") != 3)).alias("currency_length"),
-            F.count_if(F.trim(F.col("transaction_id")) == "").alias("empty_id"),
+            F.count_if(~F.col("transaction_id").rlike(r"\S")).alias("empty_id"),
         ).first()
         rows += [(k, int(counts[k])) for k in ("required_nulls", "negative_amount", "currency_length", "empty_id")]
     rows.append(("batch", sum(v for _, v in rows)))
@@ -86,7 +86,7 @@ WITH c AS (
                       OR merchant_zip IS NULL OR customer_country IS NULL OR merchant_country IS NULL) AS required_nulls,
     count(*) FILTER (WHERE amount < 0) AS negative_amount,
     count(*) FILTER (WHERE currency IS NOT NULL AND length(currency) <> 3) AS currency_length,
-    count(*) FILTER (WHERE trim(transaction_id) = '') AS empty_id
+    count(*) FILTER (WHERE NOT regexp_matches(transaction_id, '\\S')) AS empty_id
   FROM card_txns
 ), r AS (
   SELECT 'columns' AS check_name, CAST(0 AS BIGINT) AS violations UNION ALL

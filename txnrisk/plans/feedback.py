@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import DEFAULT_AS_OF, parse_as_of, ts_literal
 from txnrisk.operators.joins import join_lookup
 from txnrisk.session import fresh_dir, job_dir
-from txnrisk.sources.tables import latest_copy, read_table
+from txnrisk.sources.tables import existing_table, latest_copy, read_table
 
 
 def new_feedback(predictions: DataFrame, txns: DataFrame, feedback: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -75,7 +75,9 @@ def feedback_collection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     base = out_dir or job_dir(spark, "feedback")
     existing = read_table(spark, data_dir, "feedback_labels")
     rows = new_feedback(read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "card_txns"), existing, as_of).cache()
-    rows.write.mode("append").parquet(base + "/feedback_labels")
+    collected = existing_table(spark, base + "/feedback_labels")
+    unseen = rows if collected is None else rows.join(collected.select("transaction_id"), "transaction_id", "left_anti")
+    unseen.write.mode("append").parquet(base + "/feedback_labels")
     everything = existing.select(*rows.columns).unionByName(rows)
     feedback_quality(everything, as_of).withColumn("as_of", ts_literal(parse_as_of(as_of))).write.mode("append").parquet(base + "/quality")
     feedback_export(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import DEFAULT_AS_OF, parse_as_of, ts_literal
 from txnrisk.operators.drift import NUMERIC_FEATURES, compared_rows, concept_drift_table, long_values, psi_table, target_drift_table
 from txnrisk.session import fresh_dir, job_dir
+from txnrisk.sources.tables import existing_table
 
 # Drift types: threshold, severity when exceeded.
 DRIFT_TYPES = {
@@ -90,10 +91,8 @@ def hourly_drift_monitor(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
         .write.mode("append").parquet(base + "/alerts")
 
     state_path = base + "/retrain_state"
-    try:
-        prior = spark.read.parquet(state_path).where(F.col("triggered") & (F.col("run_at") < stamp)).agg(F.max("run_at")).first()[0]
-    except Exception:
-        prior = None
+    state = existing_table(spark, state_path)
+    prior = None if state is None else state.where(F.col("triggered") & (F.col("run_at") < stamp)).agg(F.max("run_at")).first()[0]
     if prior is not None and prior.tzinfo is None:
         prior = prior.replace(tzinfo=dt.timezone.utc)
     triggered, reason = retrain_decision(summary, prior, when)

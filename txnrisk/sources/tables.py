@@ -49,12 +49,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if path.endswith(".parquet"):
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" and path.endswith(".parquet"):
             return spark.read.parquet(path[: -len(".parquet")])
         raise
 
 
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def latest_copy(txns: DataFrame, key: str = "transaction_id", order: str = "ingestion_timestamp") -> DataFrame:
     """One row per key: the copy with the largest ``order`` value.
 
