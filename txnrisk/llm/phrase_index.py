@@ -69,8 +69,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10, changed:
 
     Returns ``doc_id``, ``text_hash`` (with doc_id it names the row), ``item_id``,
     ``start`` (word position from 0) and ``n_words``.  With ``changed`` above 0 a
-    match may differ from the phrase in so many places (a proximity match); the
-    phrase is then looked up by that many more terms, so none is missed.
+    match may differ from the phrase in so many places (a proximity match), but
+    shares one word at least; the phrase is then looked up by that many more terms, so none is missed.
 
     The benchmark is searched in blocks of about ``block`` phrases, which bounds
     what is broadcast; each block reads all documents.
