@@ -75,15 +75,16 @@ def build_session(master: str = "local[*]", app: str = "txnrisk", **conf: str) -
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder.
 
-    It is read from ``spark.checkpoint.dir``; where that is unset the session's
-    warehouse folder (``spark.sql.warehouse.dir``), which the cluster also
-    names, holds a ``_txnrisk`` sub-folder instead.  A machine-local temporary
-    folder is never used, because it would be lost with its executor.
+    It is read from ``spark.checkpoint.dir``, which a cluster must set: a
+    machine-local folder would be lost with its executor.  Only a session on one
+    machine falls back to a ``_txnrisk`` folder in its warehouse.
     ``DataFrame.checkpoint`` needs the folder registered on the SparkContext,
     which is done once.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = warehouse.rstrip("/") + "/_txnrisk"
     sc = spark.sparkContext
