@@ -136,7 +136,7 @@ def test_phrases_match_a_scan_of_all_texts(spark, texts, changed):
         w, hit, named = words(text), set(), set()
         for item, phrase in phrases:
             for k in range(len(w) - len(phrase) + 1):
-                if sum(a != b for a, b in zip(w[k:], phrase)) <= min(changed, len(phrase) - 1):
+                if sum(a != b for a, b in zip(w[k : k + len(phrase)], phrase)) <= min(changed, len(phrase) - 1):
                     hit.update(range(k, k + len(phrase)))
                     named.add(str(item))
         row = found[doc_id]
