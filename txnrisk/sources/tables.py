@@ -25,6 +25,7 @@ TABLES = (
     "feedback_labels",
     "audit_logs",
     "api_requests",
+    "service_gauges",
     "customer_features",
     "merchant_features",
     "model_versions",
