@@ -15,7 +15,7 @@ from txnrisk.functions.columns import V_COLUMNS, clean_double, parse_iso_utc
 from txnrisk.operators.aggregations import customer_amounts, merchant_amounts, pair_amounts
 from txnrisk.operators.joins import join_lookup
 from txnrisk.operators.ordering import CARRY, INDEX, trailing_blocks, with_row_index
-from txnrisk.operators.windows import TIME_ORDER, time_order
+from txnrisk.operators.windows import TIME_ORDER, exponential_moments, time_order
 from txnrisk.sources.tables import latest_copy, read_table
 
 # Amount buckets: upper bound (inclusive) and name; above the last bound is 'huge'.
@@ -110,7 +110,7 @@ FROM c
 """
 
 
-def behavioural_frame(txns: DataFrame, k: int = 10, alpha: float = 1.0 / 3.0, horizon: int = 100,
+def behavioural_frame(txns: DataFrame, k: int = 10, alpha: float = 1.0 / 3.0,
                       block_rows: int = 1_000_000, keep: list[str] | None = None) -> DataFrame:
     """Rolling, standardised and smoothed amounts, hour, weekday and country risk; gaps -> 0.
 
@@ -138,22 +138,7 @@ def behavioural_frame(txns: DataFrame, k: int = 10, alpha: float = 1.0 / 3.0, ho
 
     present = base.where(F.col("amount").isNotNull()).select("_row", *TIME_ORDER, "amount")
     ewm_idx = with_row_index(present, order, "elapsed_seconds")
-    eframe = Window.partitionBy("_block").orderBy(INDEX).rowsBetween(-horizon, 0)
-    a = float(alpha)
-    weight = f"IF({INDEX} - (size(_xs) - 1 - j) = 0, pow({1 - a!r}, {INDEX}), {a!r} * pow({1 - a!r}, size(_xs) - 1 - j))"
-    smoothed = (
-        trailing_blocks(ewm_idx, horizon + 1, block_rows)
-        .withColumn("_xs", F.collect_list("amount").over(eframe))
-        .where(~F.col(CARRY))
-        .withColumn("_m", F.expr(f"aggregate(transform(_xs, (x, j) -> x * {weight}), 0D, (acc, y) -> acc + y)"))
-        .withColumn("_w2", F.expr(f"aggregate(transform(_xs, (x, j) -> pow({weight}, 2)), 0D, (acc, y) -> acc + y)"))
-        .withColumn("_s", F.expr(f"aggregate(transform(_xs, (x, j) -> {weight} * pow(x - _m, 2)), 0D, (acc, y) -> acc + y)"))
-        .select(
-            "_row",
-            F.col("_m").alias("amt_ewm_mean"),
-            F.when(F.col(INDEX) == 0, F.lit(0.0)).otherwise(F.sqrt(F.greatest("_s", F.lit(0.0)) / (F.lit(1.0) - F.col("_w2")))).alias("amt_ewm_std"),
-        )
-    )
+    smoothed = exponential_moments(ewm_idx.select("_row", INDEX, "amount"), alpha).select("_row", "amt_ewm_mean", "amt_ewm_std")
 
     moments = base.agg(F.avg("amount").alias("m"), F.stddev_pop("amount").alias("s")).first()
     z = ((F.col("amount") - F.lit(moments["m"])) / (F.lit(moments["s"]) + F.lit(1e-8))) if moments["m"] is not None else F.lit(None)
