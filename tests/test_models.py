@@ -1,6 +1,5 @@
 """Splits, samples and model members: repeatability, shares and held-out quality."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import models
@@ -57,16 +56,6 @@ def test_forest_and_isolation_quality(spark, sf_mid):
     assert _auc(iso, "neg") >= 0.7
 
 
-def test_attributions_add_up(spark, sf_small):
-    att = models.explain_predictions(spark, sf_small)
-    sums = att.groupBy("model", "transaction_id").agg(
-        F.sum("attribution").alias("s"), F.first("base_value").alias("b"), F.first("score").alias("m")
-    ).collect()
-    assert {r["model"] for r in sums} == {"logistic", "random_forest"}
-    for r in sums:
-        assert r["s"] + r["b"] == pytest.approx(r["m"], rel=1e-9, abs=1e-9)
-
-
 def test_exact_neighbours_match_brute_force(spark, sf_mid):
     import numpy as np
 

@@ -1,4 +1,4 @@
-"""Model training, splitting, sampling and explanation on Spark.
+"""Model training, splitting and sampling on Spark.
 
 * Splits and samples rank rows by a repeatable hash of the transaction id
   (``hash_uniform``), numbered per label with bucketed positions, so they
@@ -246,7 +246,7 @@ def train_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 # ---------------------------------------------------------------- isolation forest
 
 
-def _average_path(n: float) -> float:
+def average_path(n: float) -> float:
     """Average path length of an unsuccessful search in a binary search tree of n points."""
     if n <= 1:
         return 0.0
@@ -281,10 +281,10 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, features: np.ndarray, ma
     return feat, thr, left, right, size
 
 
-def _tree_arrays(tree: dict) -> tuple[np.ndarray, ...]:
+def tree_arrays(tree: dict) -> tuple[np.ndarray, ...]:
     """Node arrays of a tree plus each node's expected remaining path length c(size)."""
     feat, thr, left, right, size = (np.asarray(tree[k]) for k in ("feat", "thr", "left", "right", "size"))
-    extra = np.array([_average_path(float(s)) for s in size], dtype=np.float64)
+    extra = np.array([average_path(float(s)) for s in size], dtype=np.float64)
     return feat, thr, left, right, extra
 
 
@@ -348,11 +348,11 @@ def isolation_scores(rows: DataFrame, forest: dict, keep: list[str]) -> DataFram
     """Score rows: ``anomaly_score`` = -2^(-E[h(x)] / c(psi)); lower is more anomalous."""
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(forest)
-    c = _average_path(forest["psi"])
+    c = average_path(forest["psi"])
     feats = forest["features"]
 
     def score(batches):
-        trees = [_tree_arrays(t) for t in shared.value["trees"]]
+        trees = [tree_arrays(t) for t in shared.value["trees"]]
         for pdf in batches:
             x = pdf[feats].to_numpy(dtype=np.float64)
             x = np.nan_to_num(x, nan=0.0)
@@ -685,122 +685,3 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: grid search of the three supervised members by validation ROC AUC."""
     ready, _, _ = prepared_splits(spark, data_dir)
     return tune_members(ready.where(F.col("split") == "train"), ready.where(F.col("split") == "validation"))
-
-
-# ---------------------------------------------------------------- explanations
-
-
-def linear_attributions(frame: DataFrame, scored: DataFrame) -> DataFrame:
-    """Exact additive attributions of an L2 logistic model on standardised features.
-
-    attribution_j = w_j (z_j - mean z_j); their sum plus the base value (the
-    margin at the mean) equals each row's margin.  Pure column arithmetic.
-    """
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="scaled", labelCol="label", regParam=0.01, maxIter=200)
-    model = Pipeline(stages=[assembler(), scaler, lr]).fit(frame)
-    sc, fitted = model.stages[1], model.stages[2]
-    mean, std = sc.mean.toArray(), sc.std.toArray()
-    w = fitted.coefficients.toArray()
-    z = [(F.col(c) - F.lit(float(m))) / F.lit(float(s) if s else 1.0) for c, m, s in zip(FEATURES, mean, std)]
-    # Standardised features have mean 0 on the fitted rows, so the base value is the intercept.
-    base = float(fitted.intercept)
-    items = F.array(*[F.struct(F.lit(c).alias("feature"), (F.lit(float(wj)) * zj).alias("attribution")) for c, wj, zj in zip(FEATURES, w, z)])
-    margin = sum((F.lit(float(wj)) * zj for wj, zj in zip(w, z)), F.lit(base))
-    return scored.select("transaction_id", margin.alias("margin"), F.lit(base).alias("base_value"), F.explode(items).alias("_a")).select(
-        "transaction_id", F.lit("logistic").alias("model"), "_a.feature", "_a.attribution", "base_value", "margin"
-    )
-
-
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: per-feature additive attributions of every test-split transaction.
-
-    The linear member's are exact (margin scale); the forest member's come
-    from sampled feature orderings (fraud-score scale).  In both, a row's
-    attributions plus ``base_value`` add up to its ``score``.
-    """
-    return member_attributions(spark, data_dir)
-
-
-def global_attribution(spark: SparkSession, data_dir: str, sample: int = 5000, top: int = 20) -> DataFrame:
-    """Job: per member, features ranked by mean absolute attribution over a sample of scored transactions."""
-    att = member_attributions(spark, data_dir, sample=sample)
-    ranked = att.groupBy("model", "feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
-    w = Window.partitionBy("model").orderBy(F.col("mean_abs_attribution").desc(), "feature")
-    return ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-
-
-def permutation_attributions(model: PipelineModel, rows: DataFrame, background: dict[str, float], name: str,
-                             permutations: int = 8, seed: int = 42) -> DataFrame:
-    """Additive attributions of any fitted member by sampled feature orderings.
-
-    For each row and each of ``permutations`` orderings (drawn from a hash of
-    the id, so repeatable), features switch one at a time from the
-    background point to the row's values; each switch's change in fraud score
-    is that feature's contribution.  Within one ordering the contributions sum
-    exactly to score(row) - score(background), so their average does too.
-    Each row expands into permutations x 31 points scored by the model in
-    the JVM; the per-ordering differences are a window over 31 rows.
-    """
-    k_feats = len(FEATURES)
-    order = F.transform(
-        F.array_sort(F.array(*[
-            F.struct(F.xxhash64(F.col("transaction_id"), F.col("_p"), F.lit(seed), F.lit(i)).alias("h"), F.lit(i).alias("i"))
-            for i in range(k_feats)
-        ])),
-        lambda s: s["i"],
-    )
-    expanded = (
-        rows.select("transaction_id", *FEATURES)
-        .withColumn("_p", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
-        .withColumn("_order", order)
-        .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(k_feats))))
-    )
-    hybrid = expanded.select(
-        "transaction_id", "_p", "_k", "_order",
-        *[
-            F.when(F.array_position("_order", F.lit(i)) <= F.col("_k"), F.col(f)).otherwise(F.lit(float(background[f]))).alias(f)
-            for i, f in enumerate(FEATURES)
-        ],
-    )
-    scored = model.transform(hybrid).select("transaction_id", "_p", "_k", "_order", positive_score(None).alias("_s"))
-    w = Window.partitionBy("transaction_id", "_p").orderBy("_k")
-    whole = Window.partitionBy("transaction_id", "_p")
-    steps = (
-        scored.withColumn("_delta", F.col("_s") - F.lag("_s").over(w))
-        .withColumn("_score", F.max(F.when(F.col("_k") == k_feats, F.col("_s"))).over(whole))
-        .withColumn("_base", F.max(F.when(F.col("_k") == 0, F.col("_s"))).over(whole))
-        .where(F.col("_k") > 0)
-        .select("transaction_id", F.element_at("_order", F.col("_k")).alias("_i"), "_delta", "_score", "_base")
-    )
-    names = F.array(*[F.lit(f) for f in FEATURES])
-    return steps.groupBy("transaction_id", "_i").agg(
-        F.avg("_delta").alias("attribution"), F.first("_base").alias("base_value"), F.first("_score").alias("score")
-    ).select(
-        "transaction_id", F.lit(name).alias("model"), F.element_at(names, F.col("_i") + 1).alias("feature"),
-        "attribution", "base_value", "score",
-    )
-
-
-def member_attributions(spark: SparkSession, data_dir: str, rows_filter: str = "test", sample: int | None = None) -> DataFrame:
-    """Attributions of the linear member (exact) and the forest member (sampled orderings) for scored rows."""
-    ready, _, _ = prepared_splits(spark, data_dir)
-    train = ready.where(F.col("split") == "train")
-    rows = ready.where(F.col("split") == rows_filter)
-    if sample:
-        rows = uniform_sample(rows, sample)
-    linear = linear_attributions(train, rows).select(
-        "transaction_id", "model", "feature", "attribution", "base_value", F.col("margin").alias("score")
-    )
-    medians = percentile_map_multi(train, FEATURES)
-    forest = random_forest(train, trees=100)
-    trees = permutation_attributions(forest, rows, medians, "random_forest")
-    return linear.unionByName(trees)
-
-
-def percentile_map_multi(df: DataFrame, columns: list[str]) -> dict[str, float]:
-    """Exact medians of several columns (the background point of the attributions)."""
-    from txnrisk.operators.cleaning import column_medians
-
-    medians = column_medians(df, columns)
-    return {c: (v if v is not None else 0.0) for c, v in medians.items()}
