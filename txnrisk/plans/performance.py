@@ -55,7 +55,8 @@ def daily_performance(rows: DataFrame, baseline: dict[str, float], margin: float
     tp, fp, tn, fn = (F.col(x) for x in ("tp", "fp", "tn", "fn"))
     precision, recall, fpr = safe_ratio(tp, tp + fp), safe_ratio(tp, tp + fn), safe_ratio(fp, fp + tn)
     f1 = safe_ratio(F.lit(2.0) * precision * recall, precision + recall)
-    auc = auc_table(rows).select("model_version", "roc_auc")
+    scored = rows.where(F.col("probability").isNotNull() & ~F.isnan("probability"))
+    auc = auc_table(scored).select("model_version", "roc_auc")
     t = c.select("model_version", "tp", "fp", "tn", "fn", precision.alias("precision"), recall.alias("recall"),
                  f1.alias("f1"), fpr.alias("fpr")).join(auc, "model_version", "left")
     degraded = (
