@@ -200,6 +200,17 @@ def test_url_rules_and_links(spark):
     }
 
 
+def test_rates_keep_a_clean_corpus_whole(spark):
+    clean, low, toxic = [0.97, 0.02, 0.01, 0.0], [0.05, 0.95, 0.0, 0.0], [0.0, 0.0, 0.05, 0.95]
+    for n_low, kept_low in ((0, 0), (3, 3), (200, None)):
+        rows = [(100, s) for s in [clean] * 400 + [low] * n_low + [toxic]]
+        rated = mixing.fit_rates(spark.createDataFrame(rows, "n_tokens long, shares array<double>"), [0.92, 0.07, 0.01, 0.0]).collect()
+        rates = {kind: sum(r["rate"] for r in rated if r["shares"] == s) for kind, s in (("clean", clean), ("low", low), ("toxic", toxic))}
+        assert rates["clean"] == 400
+        assert rates["toxic"] < 0.1
+        assert rates["low"] < 35 if kept_low is None else rates["low"] > 0.95 * kept_low or not kept_low
+
+
 def test_rates_meet_targets(spark):
     rand = np.random.default_rng(2)
     sure = rand.dirichlet([0.2, 0.2, 0.2], 500)

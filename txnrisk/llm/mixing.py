@@ -1,8 +1,8 @@
 """Mix documents to target shares when each belongs to several domains in part.
 
 A classifier learned from a labelled table gives every document a probability for
-each domain.  Nonnegative document rates are then fitted so that the expected
-tokens of each domain meet its target.
+each domain.  Nonnegative document rates are then fitted that keep the main domain
+whole and the expected tokens of every other one within its target.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import load, stored
 
 FEATURES = 1 << 14
-#: Share of tokens by (quality, toxic) label.
+#: Share of tokens by (quality, toxic) label: the largest domain is kept whole, the others have at most their share.
 TARGETS = {"1-0": 0.92, "0-0": 0.07, "1-1": 0.01, "0-1": 0.0}
 
 
@@ -56,11 +56,13 @@ def domain_shares(docs: DataFrame, model: PipelineModel) -> DataFrame:
 def fit_rates(weighted: DataFrame, targets: list[float], most: float = 1.0, rounds: int = 60, tolerance: float = 1e-3) -> DataFrame:
     """``weighted(n_tokens, shares, ...)`` with ``rate``: how often a document should be drawn.
 
-    Minimises the squared errors of the domains' expected tokens, each in
-    proportion to the domain's size, by
-    projected gradient steps from a rate of 1, between 0 and ``most``.  The total
-    is set by the scarcest domain: its target is one percent above what it has, so
-    its own documents rest at ``most`` and are never thinned out by chance.
+    The domain with the largest target is kept whole and sets the total; the other
+    targets are upper bounds, so a domain with less than its share is not thinned
+    out and costs the others nothing.  Documents that belong to the whole domain
+    by half or more stay at ``most``.  The other rates minimise the squared errors of the
+    domains' expected tokens, each in proportion to the domain's size, by projected
+    gradient steps from a rate of 1, between 0 and ``most``.  Without a target
+    above 0 all rates are 1.
     A round is one sum over all documents with as many results as domains; the
     step comes from the domains' overlap, so it suits every size.  Every tenth
     round the rates are written, which cuts the lineage.
@@ -69,12 +71,13 @@ def fit_rates(weighted: DataFrame, targets: list[float], most: float = 1.0, roun
     share = [F.get("shares", i) for i in range(k)]
     tokens = F.col("n_tokens").cast("double")
     overlap = weighted.agg(*[F.sum(tokens * a * b) for a in share for b in share], *[F.sum(tokens * a) for a in share]).first()
-    if overlap[0] is None:
+    if overlap[0] is None or not any(targets):
         return weighted.withColumn("rate", F.lit(1.0))
     held = np.array(overlap[k * k :]) * most
     wanted = np.array(targets, float) / sum(targets)
-    total = 1.01 * min(h / w for h, w in zip(held, wanted, strict=True) if w > 0)
-    goal = total * wanted
+    whole = int(wanted.argmax())
+    goal = np.minimum(held[whole] / wanted[whole] * wanted, held)
+    least = F.when(share[whole] >= 0.5, float(most)).otherwise(0.0)
     scale = 1 / np.sqrt(np.maximum(held, 1e-9 * held.sum()))
     gram = np.array(overlap[: k * k]).reshape(k, k) * np.outer(scale, scale)
     step = 1 / max(np.linalg.eigvalsh(gram)[-1], 1e-300)
@@ -85,7 +88,7 @@ def fit_rates(weighted: DataFrame, targets: list[float], most: float = 1.0, roun
             break
         before, error = expected, (expected - goal) * scale
         slope = sum(a * float(g) for a, g in zip(share, step * error * scale, strict=True))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rate - slope))
+        rate = F.greatest(least, F.least(F.lit(float(most)), rate - slope))
         if number % 10 == 0:
             current, rate = stored(current.withColumn("rate", rate), "rates"), F.col("rate")
     return current.withColumn("rate", rate)
@@ -99,10 +102,10 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``shares``, ``rate`` and ``chosen``, for a mix near ``targets``.
+    """``docs`` with ``n_tokens``, ``shares``, ``rate`` and ``chosen``, for a mix within ``targets``.
 
-    ``targets`` maps domains to shares of all tokens; domains that the labels lack
-    are ignored.  ``chosen`` draws each row with its rate by a hash of id and text,
+    ``targets`` maps domains to shares of all tokens: the largest is kept whole, the
+    others are upper bounds.  Domains that the labels lack are ignored.  ``chosen`` draws each row with its rate by a hash of id and text,
     so it is the same on every run and repeated rows go together.  A null text
     has one empty token.  Without documents the result is empty.
     """
