@@ -200,6 +200,14 @@ def test_url_rules_and_links(spark):
     }
 
 
+def test_few_blocked_pages_do_not_condemn_a_host(spark):
+    pages = [(i, f"http://www.shop.net/en/{i}", "") for i in range(6)] + [(10, "http://www.shop.net/es/1", ""), (11, "http://blog.shop.net/", "")]
+    pages += [(20 + i, f"http://www.farm.net/es/{i}", "") for i in range(6)] + [(30, "http://www.farm.net/en/", "")]
+    rules = url_trust.rule_table(spark, url_trust.DEFAULT_RULES)
+    rows = url_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"] for r in rows if r["verdict"] == "block"} == {10, *range(20, 26), 30}
+
+
 def test_rates_keep_a_clean_corpus_whole(spark):
     clean, low, toxic = [0.97, 0.02, 0.01, 0.0], [0.05, 0.95, 0.0, 0.0], [0.0, 0.0, 0.05, 0.95]
     for n_low, kept_low in ((0, 0), (3, 3), (200, None)):

@@ -59,19 +59,20 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.85) -> DataFrame:
-    """``(host, trust, distrust)`` by personalised PageRank.
+    """``(host, trust, distrust, baseline)`` by personalised PageRank.
 
-    ``seeds(host, trust, distrust)`` holds the starting weights.  Trust follows
-    the links from good hosts; distrust runs against them, from blocked hosts to
-    those that link to them.  Each round is one join on hosts with sums
+    ``seeds(host, trust, distrust, baseline)`` holds the starting weights, all in the
+    same unit.  Trust follows the links from good hosts; distrust runs against them,
+    from blocked hosts to those that link to them.  The baseline takes the same way
+    as distrust, so both can be compared wherever they arrive.  Each round is one join on hosts with sums
     pre-aggregated; every fourth round is written, which cuts the lineage.
     """
     turned = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links", F.lit("distrust").alias("kind"))
-    edges = links.withColumn("kind", F.lit("trust")).unionByName(turned)
+    edges = links.withColumn("kind", F.lit("trust")).unionByName(turned).unionByName(turned.withColumn("kind", F.lit("baseline")))
     degree = edges.groupBy("kind", "source").agg(F.sum("links").alias("degree"))
     edges = stored(edges.join(degree, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("degree")).alias("share")), "host_links")
-    trust, distrust = (value or 1.0 for value in seeds.agg(F.sum("trust"), F.sum("distrust")).first())
-    parts = F.create_map(F.lit("trust"), F.col("trust") / trust, F.lit("distrust"), F.col("distrust") / distrust)
+    kinds = ("trust", "distrust", "baseline")
+    parts = F.create_map(*[c for kind in kinds for c in (F.lit(kind), F.col(kind))])
     start = seeds.select("host", F.explode(parts).alias("kind", "score"))
     start = stored(start.where("score > 0"), "seeds")
     ranks = start
@@ -83,7 +84,7 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 12, follow: floa
         if number % 4 == 0:
             ranks = stored(ranks, "ranks")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return ranks.groupBy("host").agg(of("trust"), of("distrust"))
+    return ranks.groupBy("host").agg(*[of(kind) for kind in kinds])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -92,11 +93,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
     A rule ``(host, path, verdict)`` fits its host and all subdomains where the
     url's path starts with the rule's; the longest fitting rule decides.  Where
     none fits, hosts are judged by the link graph: pages that rules allow or block
-    are the seeds, and a host is blocked if distrust is more than ``threshold`` of
-    all that reached it.  A host that nothing reached is allowed.
+    are the seeds of trust and distrust.  Every page that no rule blocks also counts
+    by half as a baseline, so a few blocked pages do not condemn a large host or its
+    neighbours.  A host is blocked if distrust is more than ``threshold`` of all that
+    reached it.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
-    ``verdict``, ``trust`` and ``distrust``.  A null url, or one without ``://``,
+    ``verdict``, ``trust`` and ``distrust`` (both in pages).  A null url, or one without ``://``,
     has an empty host and path, fits no rule and is allowed.  Repeated rows count
     as further pages of their host.
     """
@@ -107,9 +110,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
     best = F.array_max(F.filter(F.coalesce("rules", F.array().cast(fitting.schema["rules"].dataType)), lambda r: F.startswith(F.col("path"), r["path"])))
     ruled = stored(urls.join(fitting, "host", "left").select("page_id", "host", "path", best.alias("best")), "urls")
     count = lambda verdict: F.count(F.when(F.col("best.verdict") == verdict, 1)).cast("double")
-    seeds = ruled.where("best is not null").groupBy("host").agg(count("allow").alias("trust"), count("block").alias("distrust"))
-    ranks = propagate(host_links(named), seeds)
-    blocked = F.coalesce(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), F.lit(False))
+    seeds = ruled.groupBy("host").agg(count("allow").alias("trust"), count("block").alias("distrust"), F.count("*").alias("pages"))
+    ranks = propagate(host_links(named), seeds.withColumn("baseline", (F.col("pages") - F.col("distrust")) / 2))
+    reached = F.col("trust") + F.col("distrust") + F.col("baseline")
+    blocked = F.coalesce(F.col("distrust") > threshold * reached, F.lit(False))
     return ruled.join(ranks, "host", "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
