@@ -29,13 +29,23 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies (five-word shingles, similarity 0.8)."""
-    kept = near_copies(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = stored(kept, "kept")
-    rows = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    if not kept.where("rows > 1").isEmpty():  # the same doc_id more than once
-        rows = rows.dropDuplicates(["doc_id"])
-    return rows
+    """Keep one document of each group of near copies (five-word shingles, similarity 0.8).
+
+    Different texts under one doc_id are documents of their own, and rows without a
+    doc_id are all kept.
+    """
+    found = near_copies(docs).where("kept").groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    found = stored(found, "kept")
+    first = F.min(F.struct("doc_id", "text_hash", "rows")).alias("first")
+    kept = found.where("group is not null").groupBy("group").agg(first).select("first.*")
+    kept = kept.unionByName(found.where("group is null").drop("group")).withColumnsRenamed({"doc_id": "kept_id", "text_hash": "kept_hash"})
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_hash"))
+    rows = docs.join(kept, same, "left_semi")
+    if found.where("rows > 1 and doc_id is not null").isEmpty():
+        return rows
+    named = rows.where("doc_id is not null").withColumn("kept_hash", text_hash)  # the same row more than once
+    return named.dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash").unionByName(rows.where("doc_id is null"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from txnrisk.llm import archive, language, mixing, near_text, near_vectors, phrase_index, sharding, token_counts, url_trust
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.main_text import extract_main_text, main_text
@@ -69,6 +70,22 @@ def test_near_copies_match_all_pairs(spark, texts, settings):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_dropping_near_copies_keeps_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (1, two), (1, two + " more"), (2, one), (3, three), (3, three), (None, one), (None, "no id")]
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "").collect()]
+    assert len(kept) == 5
+    assert {(1, one), (3, three), (None, one), (None, "no id")} < set(kept)
+    assert len({(1, two), (1, two + " more")} & set(kept)) == 1
+
+
+def test_benchmark_text_in_rows_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(12))
+    items = spark.createDataFrame([(1, text)], "item_id long, text string")
+    rows = phrase_index.contamination(documents(spark, [(None, text), (None, "clean"), (1, "clean")]), items).collect()
+    assert sorted((r["n_words"], r["n_hit"], r["n_items"], r["contaminated"]) for r in rows) == [(1, 0, 0, False)] * 2 + [(12, 12, 1, True)]
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -16,7 +16,7 @@ from txnrisk.llm.shingles import mix, shingle_sets
 
 TOKENS = 64
 _MULTIPLIERS = np.random.default_rng(20_011).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<int>"
+SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<int>"
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
@@ -51,11 +51,12 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             flat = pa.array(np.concatenate(sketches) if sketches else np.zeros(0, np.int32))
             tokens = pa.ListArray.from_arrays(np.arange(0, TOKENS * len(counts) + 1, TOKENS, dtype=np.int32), flat)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), tokens],
-                ["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), tokens],
+                ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "sketch"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, SIGNATURE)
+    text = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return text.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sign, SIGNATURE)
 
 
 def _children() -> Column:
@@ -194,8 +195,10 @@ def near_copies(
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest doc_id reachable over links, itself included)
-    and ``kept`` (whether the row is that document).  Equal sets are collapsed
+    ``component_id`` (the smallest doc_id reachable over links, itself included),
+    ``kept`` (whether the row is that document), ``text_hash`` (with doc_id it names
+    the row) and ``group``, which tells groups apart even where different texts share
+    a doc_id; it is null for rows that are linked with nothing by rule.  Equal sets are collapsed
     first; trees over minwise tokens then find what may be similar, and every
     link is confirmed on the full sets of the whole texts.  Large groups are
     compared in blocks of ``block`` sets, never as pairs in one task.
@@ -219,11 +222,15 @@ def near_copies(
     own = classes.select("v", *key, F.col("doc_id").alias("own_id")).join(
         named.select("v", "component").join(first, "component"), "v", "left"
     )
-    result = signed.drop("sketch").join(own.select(*key, F.coalesce("first_id", "own_id").alias("found_id")), key, "left")
+    found = own.select(*key, F.coalesce("first_id", "own_id").alias("found_id"), F.coalesce("component", "v").alias("group"))
+    result = signed.drop("sketch").join(found, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found_id", "doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return result.select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "text_hash", F.when(F.col("doc_id").isNotNull(), F.col("group")).alias("group"),
+    )
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among all documents on four-word shingles."""
-    return near_copies(load(spark, data_dir, "documents"), words=4)
+    return near_copies(load(spark, data_dir, "documents"), words=4).drop("text_hash", "group")

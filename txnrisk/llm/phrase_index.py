@@ -115,9 +115,9 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, changed:
     hits = covered.distinct().groupBy(*KEY).agg(F.count("*").alias("n_hit"))
     named = matches.select(*KEY, F.col("item_id").cast("string").alias("item")).distinct()
     listed = named.groupBy(*KEY).agg(F.array_sort(F.collect_list("item")).alias("items"))
-    found = hits.join(listed, KEY).withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
-    sizes = _corpus(docs).select(*KEY, F.size("w").cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    found = hits.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"}).join(listed, same).drop(*KEY)
+    sizes = _corpus(docs).select(*KEY, F.size("w").cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     return sizes.join(found, same, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
