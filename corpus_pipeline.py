@@ -22,9 +22,13 @@ SHARDS = 40
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in which a language can be recognised; the rest has no letters.
 
-    The model learns from the documents that name their language.
+    The model learns from the documents that name their language.  If none does,
+    every document with a letter is kept.
     """
-    found = identify(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -246,6 +246,19 @@ def test_rates_meet_targets(spark):
     assert np.allclose(total / total.sum(), [0.6, 0.3, 0.1], atol=0.05)
 
 
+def test_stages_without_languages_labels_or_documents(spark, tmp_path):
+    rows = [(1, "one text of words", None), (2, "12 !?", None), (3, None, None), (4, "слова", None)]
+    raw = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for docs, expected in ((raw, [1, 4]), (raw.limit(0), [])):
+        for _, stage in corpus_pipeline.STAGES:
+            docs = stage(spark, docs, str(tmp_path))
+        assert sorted(r["doc_id"] for r in docs.collect()) == expected
+    one = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert mixing.mix(raw, one).where("chosen").count() == 4
+
+
 def test_empty_tables(spark, texts):
     none, items = documents(spark, texts).limit(0), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert near_text.near_copies(none).count() == 0

@@ -27,16 +27,17 @@ def _tokens() -> Column:
     return F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])")
 
 
-def fit_domains(labelled: DataFrame, limit: int = 12_000, seed: int = 11) -> tuple[PipelineModel, list[str]]:
+def fit_domains(labelled: DataFrame, limit: int = 12_000, seed: int = 11) -> tuple[PipelineModel | None, list[str]]:
     """A classifier of ``labelled(text, domain)`` and its domains in order.
 
     It learns from about ``limit`` rows at most, drawn by a hash of the text.
+    Without labelled rows there is no classifier and no domain.
     """
     rows = labelled.where("domain is not null")
     counts = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
     domains = sorted(counts)
     if not domains:
-        raise ValueError("no labelled rows to learn domains from")
+        return None, []
     share = min(1.0, limit / sum(counts.values()))
     sample = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_003)) < share * 1_000_003)
     number = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("domain")) - 1
@@ -46,11 +47,13 @@ def fit_domains(labelled: DataFrame, limit: int = 12_000, seed: int = 11) -> tup
     return PipelineModel([hashing, regression.fit(hashing.transform(ready))]), domains
 
 
-def domain_shares(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``shares``, the probability of each domain."""
+def domain_shares(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``shares``, the probability of each domain; without a model there are none."""
     kept = docs.drop("tokens", "features", "rawPrediction", "shares", "prediction", "n_tokens")
-    scored = model.transform(kept.withColumn("tokens", _tokens()))
-    return scored.select(*kept.columns, F.size("tokens").cast("long").alias("n_tokens"), vector_to_array("shares").alias("shares"))
+    scored = kept.withColumn("tokens", _tokens())
+    shares = F.array().cast("array<double>") if model is None else vector_to_array("shares")
+    scored = scored if model is None else model.transform(scored)
+    return scored.select(*kept.columns, F.size("tokens").cast("long").alias("n_tokens"), shares.alias("shares"))
 
 
 def fit_rates(weighted: DataFrame, targets: list[float], most: float = 1.0, rounds: int = 60, tolerance: float = 1e-3) -> DataFrame:
@@ -67,11 +70,13 @@ def fit_rates(weighted: DataFrame, targets: list[float], most: float = 1.0, roun
     step comes from the domains' overlap, so it suits every size.  Every tenth
     round the rates are written, which cuts the lineage.
     """
+    if not any(targets):
+        return weighted.withColumn("rate", F.lit(1.0))
     k = len(targets)
     share = [F.get("shares", i) for i in range(k)]
     tokens = F.col("n_tokens").cast("double")
     overlap = weighted.agg(*[F.sum(tokens * a * b) for a in share for b in share], *[F.sum(tokens * a) for a in share]).first()
-    if overlap[0] is None or not any(targets):
+    if overlap[0] is None:
         return weighted.withColumn("rate", F.lit(1.0))
     held = np.array(overlap[k * k :]) * most
     wanted = np.array(targets, float) / sum(targets)
@@ -107,7 +112,8 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = N
     ``targets`` maps domains to shares of all tokens: the largest is kept whole, the
     others are upper bounds.  Domains that the labels lack are ignored.  ``chosen`` draws each row with its rate by a hash of id and text,
     so it is the same on every run and repeated rows go together.  A null text
-    has one empty token.  Without documents the result is empty.
+    has one empty token.  Without documents the result is empty; without labelled documents
+    nothing tells the domains apart, and all are chosen.
     """
     model, domains = fit_domains(labelled_documents(docs, labels))
     shares = targets or TARGETS
