@@ -217,6 +217,16 @@ def test_url_rules_and_links(spark):
     }
 
 
+@pytest.mark.parametrize("wrapper", ['class="content has-sidebar"', 'id="page" class="no-comments"', 'class="post share-enabled"', 'class="sidebar-layout"'])
+def test_main_text_inside_wrappers_with_telling_names(wrapper):
+    prose = "The cat is in the house and it was on the mat with the dog for an hour or so, as they have been."
+    assert main_text(f"<div {wrapper}><p>{prose}</p></div><div class=menu>Home</div>") == prose
+    others = f"<div class=comments><article>{prose} Yes.</article></div><div class=related><article>{prose} More.</article></div>"
+    assert main_text(f"<div {wrapper}><article><p>{prose}</p></article></div>") == prose
+    assert main_text(f"<main><p>{prose}</p>{others}</main>") == prose
+    assert main_text(f"<p>{prose}</p><div class=comments>{prose} {prose}</div>") == prose
+
+
 def test_few_blocked_pages_do_not_condemn_a_host(spark):
     pages = [(i, f"http://www.shop.net/en/{i}", "") for i in range(6)] + [(10, "http://www.shop.net/es/1", ""), (11, "http://blog.shop.net/", "")]
     pages += [(20 + i, f"http://www.farm.net/es/{i}", "") for i in range(6)] + [(30, "http://www.farm.net/en/", "")]

@@ -34,6 +34,14 @@ CHROME_NAMES = frozenset(
     "breadcrumb breadcrumbs footer contentinfo masthead comment comments disqus respond share sharing social related recommended "
     "recommendations widget search pagination pager toolbar".split()
 )
+# Texts of others: a thread or an advert may well be longer than the article.
+FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr "
+    "comment comments disqus respond".split()
+)
+# In a class such as has-sidebar or share-enabled the name tells the state of the page, not what the element holds.
+STATE_STARTS = frozenset("has no not with without".split())
+STATE_ENDS = frozenset("enabled disabled free".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul aside dialog head".split()
@@ -43,30 +51,70 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "t
 MAIN = ("article", "main")
 
 
+@dataclass(eq=False)
+class Cover:
+    """An element named like a menu, notice, advert or the like, and which of ``MAIN`` it contains."""
+
+    foreign: bool
+    holds: set[str] = field(default_factory=set)
+    chars: int = 0
+
+
 @dataclass
 class Block:
-    """A run of text between block tags; ``section`` numbers the article it stands in, 0 outside."""
+    """A run of text between block tags; ``section`` numbers the article it stands in, 0 outside.
+
+    ``covers`` are the elements around it whose names speak against main text.
+    """
 
     section: int
     heading: bool
+    covers: tuple[Cover, ...] = ()
     text: list[str] = field(default_factory=list)
     link_chars: int = 0
 
 
-def _is_chrome(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in CHROME or (tag == "header" and not in_main):
-        return True
+def _cover(tag: str, attributes: str) -> Cover | None:
+    """What the element's names say against its text, if anything."""
     if tag in ("html", "body", *MAIN) or "=" not in attributes:
-        return False
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return any(part.lower() in CHROME_NAMES for part in _PART.findall(names))
+        return None
+    found = set()
+    for name in " ".join("".join(names) for names in _NAMES.findall(attributes)).split():
+        parts = [part.lower() for part in _PART.findall(name)]
+        if len(parts) > 1 and (parts[0] in STATE_STARTS or parts[-1] in STATE_ENDS):
+            continue
+        found.update(CHROME_NAMES.intersection(parts))
+    return Cover(bool(found & FOREIGN_NAMES)) if found else None
+
+
+def _uncovered(blocks: list[Block], main_outside: bool) -> list[Block]:
+    """The blocks without those under a cover that holds.
+
+    A cover does not hold around a ``main`` element.  Where no article stands outside of
+    all covers, it does not hold around most of the page's text either, nor around an
+    article unless the cover's own name is that of texts of others.
+    """
+    total = 0
+    for block in blocks:
+        size = sum(len(text.strip()) for text in block.text)
+        total += size
+        for cover in block.covers:
+            cover.chars += size
+
+    def stands(cover: Cover) -> bool:
+        if "main" in cover.holds:
+            return False
+        most = cover.chars > (0.9 if cover.foreign else 0.5) * total
+        return main_outside or not (most or ("article" in cover.holds and not cover.foreign))
+
+    return [block for block in blocks if not any(stands(cover) for cover in block.covers)]
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks outside menus, forms, notices, adverts and the like, in order."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, whether its text is left out, section
-    sections, at, current = 0, 0, None
+    open_tags: list[tuple[str, bool, int, tuple[Cover, ...]]] = []  # name, whether its text is left out, section, covers
+    sections, at, current, main_outside = 0, 0, None, False
     links = 0
 
     def add(text: str) -> None:
@@ -76,8 +124,8 @@ def text_blocks(page: str) -> list[Block]:
         if current is None:
             if text.isspace():
                 return
-            section = open_tags[-1][2] if open_tags else 0
-            current = Block(section, any(re.fullmatch("h[1-6]", name) for name, _, _ in open_tags[-3:]))
+            section, covers = open_tags[-1][2:] if open_tags else (0, ())
+            current = Block(section, any(re.fullmatch("h[1-6]", name) for name, *_ in open_tags[-3:]), covers)
             blocks.append(current)
         current.text.append(text)
         if links:
@@ -85,7 +133,7 @@ def text_blocks(page: str) -> list[Block]:
 
     def close(upto: int) -> None:
         nonlocal links
-        links -= sum(name == "a" for name, _, _ in open_tags[upto:])
+        links -= sum(name == "a" for name, *_ in open_tags[upto:])
         del open_tags[upto:]
 
     while found := _TOKEN.search(page, at):
@@ -118,14 +166,20 @@ def text_blocks(page: str) -> list[Block]:
                 break
             if name in BLOCKS and name != "p":
                 break
-        _, hidden, section = open_tags[-1] if open_tags else ("", False, 0)
+        _, hidden, section, covers = open_tags[-1] if open_tags else ("", False, 0, ())
+        if tag in MAIN and not hidden:
+            main_outside = main_outside or not covers
+            for cover in covers:
+                cover.holds.add(tag)
         if tag in MAIN and not section:
             sections += 1
             section = sections
-        open_tags.append((tag, hidden or _is_chrome(tag, found[3], section > 0), section))
+        hidden = hidden or tag in CHROME or (tag == "header" and not section)
+        cover = None if hidden else _cover(tag, found[3])
+        open_tags.append((tag, hidden, section, (*covers, cover) if cover else covers))
         links += tag == "a"
     add(page[at:])
-    return blocks
+    return _uncovered(blocks, main_outside)
 
 
 def _first_pass(text: str, block: Block) -> bool | None:
