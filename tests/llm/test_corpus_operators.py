@@ -227,6 +227,14 @@ def test_main_text_inside_wrappers_with_telling_names(wrapper):
     assert main_text(f"<p>{prose}</p><div class=comments>{prose} {prose}</div>") == prose
 
 
+def test_main_text_in_other_languages_and_short_paragraphs():
+    russian = "Кошка сидела на окне и смотрела на улицу, где дети играли в мяч до самого вечера."
+    chinese = "猫坐在窗台上看着街道孩子们在那里玩球直到晚上" * 4
+    links = "<p><a href=x>More of this and that</a></p>"
+    for text in (russian, chinese, "The cat is in the house."):
+        assert main_text(f"<article><p>{text}</p>{links}<p>{text}</p></article>") == f"{text}\n\n{text}"
+
+
 def test_few_blocked_pages_do_not_condemn_a_host(spark):
     pages = [(i, f"http://www.shop.net/en/{i}", "") for i in range(6)] + [(10, "http://www.shop.net/es/1", ""), (11, "http://blog.shop.net/", "")]
     pages += [(20 + i, f"http://www.farm.net/es/{i}", "") for i in range(6)] + [(30, "http://www.farm.net/en/", "")]

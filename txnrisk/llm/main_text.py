@@ -182,14 +182,30 @@ def text_blocks(page: str) -> list[Block]:
     return _uncovered(blocks, main_outside)
 
 
-def _first_pass(text: str, block: Block) -> bool | None:
-    """Whether a block is main text by its own length, links and stop words; None if that is open."""
-    if block.link_chars > 0.5 * len(text):
-        return False
-    words = _WORD.findall(text.lower()) if len(text) >= 70 else []
-    if words and sum(w in STOP_WORDS for w in words) >= 0.2 * len(words):
-        return True
-    return None
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many stop words and how many words a text has."""
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def _first_pass(blocks: list[tuple[Block, str]]) -> list[bool | None]:
+    """Whether each block is main text by its own length, links and stop words; None if that is open.
+
+    Where the long blocks have hardly any known stop words, the page is in another
+    language, and a long block with few links is main text.
+    """
+    counts = [_stop_words(text) if len(text) >= 70 and b.link_chars <= 0.5 * len(text) else None for b, text in blocks]
+    known = [c for c in counts if c]
+    other_language = sum(stops for stops, _ in known) < 0.1 * sum(n for _, n in known)
+    labels: list[bool | None] = []
+    for (block, text), count in zip(blocks, counts, strict=True):
+        if block.link_chars > 0.5 * len(text):
+            labels.append(False)
+        elif count and count[1] and (count[0] >= 0.2 * count[1] or (other_language and block.link_chars <= 0.2 * len(text))):
+            labels.append(True)
+        else:
+            labels.append(None)
+    return labels
 
 
 def main_text(page: str | None) -> str:
@@ -197,16 +213,19 @@ def main_text(page: str | None) -> str:
 
     First each block is judged alone.  Blocks that stay open, short ones above
     all, then take the label of the nearest decided block of their article; the
-    better label wins a tie, headings look ahead only, and an article without decided
-    blocks is kept.  Where a page marks its article, text outside is left out.
+    better label wins a tie, and headings look ahead only.  An article without a block
+    decided as good keeps all its open ones.  Where a page marks its article, text outside is left out.
     """
     blocks = [(b, text) for b in text_blocks(page or "") if (text := " ".join(html.unescape("".join(b.text)).split()))]
     if any(b.section for b, _ in blocks):
         blocks = [(b, text) for b, text in blocks if b.section]
-    labels = [_first_pass(text, b) for b, text in blocks]
+    labels = _first_pass(blocks)
     kept = []
     for section in dict.fromkeys(b.section for b, _ in blocks):
         own = [i for i, (b, _) in enumerate(blocks) if b.section == section]
+        if not any(labels[i] for i in own):
+            kept += [i for i in own if labels[i] is None]
+            continue
         before, after, last = {}, {}, None
         for i in own:
             last = i if labels[i] is not None else last
@@ -218,7 +237,7 @@ def main_text(page: str | None) -> str:
         for i in own:
             near = [k for k in ((after[i],) if blocks[i][0].heading and after[i] is not None else (before[i], after[i])) if k is not None]
             least = min((abs(k - i) for k in near), default=0)
-            if not near or any(labels[k] for k in near if abs(k - i) == least):
+            if any(labels[k] for k in near if abs(k - i) == least):
                 kept.append(i)
     return "\n\n".join(blocks[i][1] for i in sorted(kept))
 
