@@ -56,6 +56,18 @@ def test_forest_and_isolation_quality(spark, sf_mid):
     assert _auc(iso, "neg") >= 0.7
 
 
+def test_tuning_crosses_all_parameters_and_marks_the_best(spark, sf_mid):
+    assert {m: len(settings) for m, settings in models.TUNING_GRID.items()} == {"boosted_trees": 64, "random_forest": 8, "mlp": 3}
+    ready, _, _ = models.prepared_splits(spark, sf_mid)
+    train, validation = (ready.where(F.col("split") == name) for name in ("train", "validation"))
+    grid = {"boosted_trees": models.crossed(trees=[2], depth=[2], columns=[0.5], min_leaf=[1, 1000]), "random_forest": models.crossed(trees=[3], depth=[1, 4])}
+    rows = models.tune_members(train, validation, grid).collect()
+    assert [r["model"] for r in rows] == ["boosted_trees"] * 2 + ["random_forest"] * 2
+    for member in grid:
+        own = [r for r in rows if r["model"] == member]
+        assert [r["validation_auc"] for r in own if r["best"]] == [max(r["validation_auc"] for r in own)]
+
+
 def test_exact_neighbours_match_brute_force(spark, sf_mid):
     import numpy as np
 

@@ -16,7 +16,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double, hash_uniform
 from txnrisk.operators.ordering import percentile_map, range_bounds, with_bucket, with_row_index
@@ -172,12 +175,16 @@ def positive_score(model_output: DataFrame | None, prob: str = "probability") ->
 
 
 def boosted_trees(train: DataFrame, trees: int = 300, depth: int = 6, rate: float = 0.1, sample: float = 0.8,
-                  seed: int = 42) -> PipelineModel:
-    """Logistic boosting with positives weighted by the negative/positive ratio."""
+                  columns: float = 0.8, min_leaf: int = 1, seed: int = 42) -> PipelineModel:
+    """Logistic boosting with positives weighted by the negative/positive ratio.
+
+    Trees see the shares ``sample`` of the rows and ``columns`` of the features.
+    """
     ratio, _, _ = class_weights(train)
     weighted = train.withColumn("_w", F.when(F.col("label") == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="_w", maxIter=trees, maxDepth=depth,
-                        stepSize=rate, subsamplingRate=sample, featureSubsetStrategy=str(sample), seed=seed)
+                        stepSize=rate, subsamplingRate=sample, featureSubsetStrategy=str(columns),
+                        minInstancesPerNode=min_leaf, seed=seed)
     return Pipeline(stages=[assembler(), gbt]).fit(weighted)
 
 
@@ -648,29 +655,39 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return cross_validation(selection_frame(spark, data_dir), k)
 
 
+def crossed(**values: list) -> list[dict]:
+    """Every combination of the parameters' values."""
+    return [dict(zip(values, chosen, strict=True)) for chosen in itertools.product(*values.values())]
+
+
 # Search space per member: parameter settings tried on the validation split.
 TUNING_GRID = {
-    "boosted_trees": [{"trees": 50, "depth": 3}, {"trees": 50, "depth": 6}],
-    "random_forest": [{"trees": 100, "depth": 6}, {"trees": 100, "depth": 10}],
-    "mlp": [{"layers": (64, 32), "epochs": 100}, {"layers": (128, 64, 32), "epochs": 100}],
+    "boosted_trees": crossed(trees=[100, 200], depth=[4, 6], rate=[0.05, 0.1], sample=[0.8, 0.9], columns=[0.8, 0.9], min_leaf=[1, 3]),
+    "random_forest": crossed(trees=[100, 200], depth=[10, 15], min_leaf=[1, 2]),
+    "mlp": crossed(layers=[(64,), (64, 32), (128, 64, 32)], epochs=[100]),
 }
 
 
-def tune_members(train: DataFrame, validation: DataFrame, grid: dict = TUNING_GRID) -> DataFrame:
-    """Validation ROC AUC (exact, ties half) of each setting; the best per member is marked."""
+def tune_members(train: DataFrame, validation: DataFrame, grid: dict = TUNING_GRID, parallel: int = 4) -> DataFrame:
+    """Validation ROC AUC (exact, ties half) of each setting; the best per member is marked.
+
+    ``parallel`` settings are fitted at a time, since one fit is a long row of short stages.
+    """
     import json
 
     from txnrisk.operators.evaluation import auc_table
 
     spark = train.sparkSession
     fitters = {"boosted_trees": boosted_trees, "random_forest": random_forest, "mlp": perceptron}
-    rows = []
-    for member, settings in grid.items():
-        for params in settings:
-            model = fitters[member](train, **params)
-            scored = model.transform(validation).select(F.lit(member).alias("model_version"), "label", positive_score(None).alias("probability"))
-            auc = auc_table(scored).first()["roc_auc"]
-            rows.append((member, json.dumps(params), auc))
+
+    def evaluate(task: tuple[str, dict]) -> tuple[str, str, float | None]:
+        member, params = task
+        model = fitters[member](train, **params)
+        scored = model.transform(validation).select(F.lit(member).alias("model_version"), "label", positive_score(None).alias("probability"))
+        return member, json.dumps(params), auc_table(scored).first()["roc_auc"]
+
+    with ThreadPool(parallel) as pool:
+        rows = pool.map(inheritable_thread_target(spark)(evaluate), [(m, p) for m, settings in grid.items() for p in settings], chunksize=1)
     best = {}
     for member, params, auc in rows:
         if auc is not None and (member not in best or auc > best[member][1]):
