@@ -70,6 +70,43 @@ def test_near_copies_match_all_pairs(spark, texts, settings):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_large_group_just_below_the_threshold(spark):
+    """Copies of one text that are mostly too far from each other, and some pairs that are close enough."""
+    rand = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(1500):
+        copy = list(base)
+        for k in rand.sample(range(120), 3):
+            copy[k] = f"x{rand.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+        if i % 10 == 0:
+            copy[0] = "other"
+            rows.append((10_000 + i, " ".join(copy)))
+    shingles = [np.unique([hash(tuple(w[k : k + 4])) for k in range(117)]) for w in (text.split() for _, text in rows)]
+    both = near_text.shared_counts([s.astype(np.uint64) for s in shingles])
+    assert both[0, 1] == len(np.intersect1d(shingles[0], shingles[1]))
+    label, linked = np.arange(len(rows)), 100 * both >= 80 * (2 * 117 - both)
+    for _ in range(60):
+        label = np.where(linked, label[None], len(rows)).min(axis=1)
+    ids = np.array([i for i, _ in rows])
+    least = {k: int(ids[label == k].min()) for k in set(label)}
+    expected = {int(i): least[k] for i, k in zip(ids, label, strict=True)}
+    for settings in ({}, {"block": 300}):
+        found = {r["doc_id"]: r["component_id"] for r in near_text.near_copies(documents(spark, rows), words=4, **settings).collect()}
+        assert 1 < len(set(expected.values())) < len(rows) - 150
+        assert found == expected
+
+
+def test_texts_with_one_passage_in_common_part(spark):
+    rand = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, passage + " " + " ".join(f"w{rand.randrange(10**6)}" for _ in range(60))) for i in range(300)]
+    rows += [(1000 + i, text + " end") for i, text in rows[:50]]
+    found = {r["doc_id"]: r["component_id"] for r in near_text.near_copies(documents(spark, rows), depth=2, small=4).collect()}
+    assert found == {i: i % 1000 for i, _ in rows}
+
+
 def test_dropping_near_copies_keeps_repeated_and_missing_ids(spark):
     one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
     rows = [(1, one), (1, two), (1, two + " more"), (2, one), (3, three), (3, three), (None, one), (None, "no id")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import load, stored
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.shingles import mix, shingle_sets
+from txnrisk.session import ship_package
 
 TOKENS = 64
+COLUMNS = 2048
+BLOCK_SHINGLES = 1 << 20
 _MULTIPLIERS = np.random.default_rng(20_011).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<int>"
 
@@ -59,15 +63,15 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return text.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sign, SIGNATURE)
 
 
-def _children() -> Column:
-    """The two nodes below ``node`` that a document belongs to.
+def _children(branches: int) -> Column:
+    """The nodes below ``node`` that a document belongs to, one or two.
 
-    A node chooses two of the places by its own hash; a document follows the
+    A node chooses as many of the places by its own hash; a document follows the
     tokens that it has there, so similar documents mostly go the same way.
     """
     one = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(TOKENS)).cast("int")
     two = F.pmod(one + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS - 1)), F.lit(TOKENS)).cast("int")
-    return F.explode(F.array(*[F.xxhash64("node", place, F.get("sketch", place)) for place in (one, two)]))
+    return F.explode(F.array(*[F.xxhash64("node", place, F.get("sketch", place)) for place in (one, two)[:branches]]))
 
 
 def candidate_links(classes: DataFrame, threshold: float, trees: int, depth: int, small: int) -> DataFrame:
@@ -76,25 +80,30 @@ def candidate_links(classes: DataFrame, threshold: float, trees: int, depth: int
     Each of ``trees`` trees branches the sets by chosen minwise tokens.  A node
     of at most ``small`` sets is compared exhaustively on the token estimate,
     with a margin of four standard errors below ``threshold``.  Larger nodes
-    branch again; what does not part within ``depth`` levels is joined whole, so
-    large groups of near copies are never expanded into pairs.  Two sets at the
-    threshold share a leaf of one tree with a probability over 0.93.
+    branch again.  Where a node has not parted within ``depth`` levels, the sets that
+    share at least half of its first set's tokens are joined to that one, so large groups of
+    near copies are never expanded into pairs; the others, such as texts with one
+    passage in common, follow a single token a level until their nodes are small.
+    Two sets at the threshold share a leaf of one tree with a probability over 0.93.
     """
     sketches = classes.select("v", "sketch")
     rows = sketches.select("v", "sketch", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
-    leaves, whole = [], None
-    for level in range(depth):
-        below = stored(rows.select("v", _children().alias("node")), "branches")
+    agreed = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    leaves, whole = [], []
+    for level in count():
+        below = stored(rows.select("v", _children(2 if level < depth else 1).alias("node")), "branches")
         sizes = below.groupBy("node").agg(F.count("*").alias("n"), F.min("v").alias("head")).where("n > 1")
         placed = stored(below.join(sizes, "node"), "nodes")
         leaves.append(placed.where(F.col("n") <= small).groupBy("node").agg(F.array_sort(F.collect_list("v")).alias("m")).select("m"))
         large = placed.where(F.col("n") > small)
-        if level == depth - 1:
-            whole = large.where("v <> head").select(F.col("v").alias("a"), F.col("head").alias("b"))
-        elif large.isEmpty():
+        if large.isEmpty():
             break
-        else:
-            rows = large.select("v", "node").join(sketches, "v")
+        rows = large.join(sketches, "v")
+        if level >= depth - 1:
+            heads = sketches.select(F.col("v").alias("head"), F.col("sketch").alias("sb"))
+            met = stored(rows.withColumnRenamed("sketch", "sa").join(heads, "head").select("v", "node", "head", F.col("sa").alias("sketch"), (agreed >= TOKENS / 2).alias("near")), "met")
+            whole.append(met.where("near and v <> head").select(F.col("v").alias("a"), F.col("head").alias("b")))
+            rows = met.where("not near").select("v", "node", "sketch")
     groups = leaves[0]
     for more in leaves[1:]:
         groups = groups.unionByName(more)
@@ -104,7 +113,6 @@ def candidate_links(classes: DataFrame, threshold: float, trees: int, depth: int
         .select("a", F.explode(F.slice("m", F.col("i") + 2, F.size("m"))).alias("b"))
         .distinct()
     )
-    agreed = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     margin = 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
     near = (
         pairs.join(sketches.select(F.col("v").alias("a"), F.col("sketch").alias("sa")), "a")
@@ -112,26 +120,52 @@ def candidate_links(classes: DataFrame, threshold: float, trees: int, depth: int
         .where(agreed >= TOKENS * (threshold - margin))
         .select("a", "b")
     )
-    return near if whole is None else near.unionByName(whole)
+    for joined in whole:
+        near = near.unionByName(joined)
+    return near
 
 
-def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    """Whether 100 * intersection reaches ``percent`` * union, on the full sets."""
-    if len(x) > len(y):
-        x, y = y, x
-    if 100 * len(x) < percent * len(y):
-        return False
-    at = np.searchsorted(y, x)
-    at[at == len(y)] = 0
-    shared = int((y[at] == x).sum())
-    return 100 * shared >= percent * (len(x) + len(y) - shared)
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The sizes of the intersections of all sets with each other (not with themselves), as a matrix product.
+
+    Shingles that the same sets hold are one column with their number as its weight:
+    near copies have most shingles in common, so even long ones need few columns.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+    flat = np.concatenate(sets)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    starts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
+    held = np.diff(np.append(starts, len(flat)))
+    pattern = np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), starts)
+    several = np.flatnonzero(held > 1)
+    _, first, weights = np.unique(pattern[several], return_index=True, return_counts=True)
+    chosen, out = several[first], np.zeros((len(sets), len(sets)))
+    for at in range(0, len(chosen), COLUMNS):
+        part = chosen[at : at + COLUMNS]
+        column = np.repeat(np.arange(len(part)), held[part])
+        place = np.arange(len(column)) - np.repeat(np.cumsum(held[part]) - held[part], held[part]) + np.repeat(starts[part], held[part])
+        table = np.zeros((len(sets), len(part)))
+        table[owner[place], column] = 1
+        out += (table * weights[at : at + COLUMNS]) @ table.T
+    return out
+
+
+def _joined(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that it is connected with."""
+    label = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        front = np.array([i]) if label[i] < 0 else np.zeros(0, int)
+        while len(front):
+            label[front] = i
+            front = np.flatnonzero(linked[front].any(axis=0) & (label < 0))
+    return label
 
 
 def _confirm(members: DataFrame, keys: list[str], words: int, percent: int) -> DataFrame:
     """Within each group join the parts that have a confirmed link: edges ``(a, b)``.
 
-    ``part`` says what is joined already; only sets of different parts are
-    compared, so a group of near copies takes about one comparison a member.
+    ``part`` says what is joined already.  All sets of a group are compared at once, on their full shingles.
     """
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
@@ -142,14 +176,13 @@ def _confirm(members: DataFrame, keys: list[str], words: int, percent: int) -> D
             if set_name(found) == (a, b):  # another text under a repeated doc_id belongs elsewhere
                 sets[v] = (part, found)
         order = sorted(sets)
-        label = np.unique([sets[v][0] for v in order], return_inverse=True)[1]
-        links = []
-        for i, v in enumerate(order):
-            for j in range(i):
-                if label[i] != label[j] and _similar(sets[v][1], sets[order[j]][1], percent):
-                    links.append((v, order[j]))
-                    label[label == label[i]] = label[j]
-        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+        if len(order) < 2:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        part, sizes = np.array([sets[v][0] for v in order]), np.array([len(sets[v][1]) for v in order])
+        shared = shared_counts([sets[v][1] for v in order])
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None] - shared)
+        found = pd.DataFrame({"a": order, "part": part, "b": np.array(order)[_joined(linked | (part[:, None] == part[None]))]})
+        return found.drop_duplicates("part").query("a != b")[["a", "b"]].astype("int64")
 
     return members.groupBy(*keys).applyInPandas(join, "a long, b long")
 
@@ -157,9 +190,8 @@ def _confirm(members: DataFrame, keys: list[str], words: int, percent: int) -> D
 def _links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int, percent: int, block: int) -> DataFrame:
     """Components of the confirmed links: ``(node, component)``."""
     held = clusters.withColumnsRenamed({"node": "v", "component": "cluster"}).join(classes.drop("sketch"), "v")
-    sizes = held.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / block, F.sum("n_shingles") / (block * 8192))).cast("int").alias("blocks")
-    )
+    blocks = F.ceil(F.greatest(F.count("*") / block, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = held.groupBy("cluster").agg(blocks.alias("blocks"))
     held = held.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("v"), F.col("blocks")).cast("int"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     members = stored(texts.join(held, "doc_id"), "members")
@@ -174,14 +206,14 @@ def _links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int,
     # Sets outside a large cluster's main part meet every block once more.
     parts = stored(
         split.join(found.withColumnsRenamed({"node": "v", "component": "part"}), "v", "left")
-        .select("cluster", "v", "blocks", F.coalesce("part", "v").alias("part"))
+        .select("cluster", "v", "n_shingles", F.coalesce("part", "v").alias("part"))
         .distinct(),
         "parts",
     )
     main = parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     rest = parts.join(main, "cluster").where("part <> main")
-    turns = rest.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("turns"))
-    texts = members.where("blocks > 1").join(parts.drop("blocks"), ["cluster", "v"]).join(turns, "cluster").join(main, "cluster")
+    turns = rest.groupBy("cluster").agg(blocks.alias("turns"))
+    texts = members.where("blocks > 1").join(parts.drop("n_shingles"), ["cluster", "v"]).join(turns, "cluster").join(main, "cluster")
     turn = F.pmod(F.xxhash64("v", F.lit(1)), F.col("turns")).cast("int")
     visiting = texts.where("part <> main").withColumn("turn", turn).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     staying = texts.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
@@ -190,7 +222,7 @@ def _links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int,
 
 
 def near_copies(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, trees: int = 5, depth: int = 5, small: int = 16, block: int = 256
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, trees: int = 5, depth: int = 5, small: int = 16, block: int = 1024
 ) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -206,6 +238,7 @@ def near_copies(
     Documents without words, and rows without a doc_id, are linked with nothing.
     Repeated rows share their result.  Columns other than doc_id and text are ignored.
     """
+    ship_package(docs.sparkSession)
     signed = stored(signatures(docs, words), "signatures")
     key = ["set_a", "set_b", "n_shingles"]
     classes = stored(
