@@ -18,6 +18,7 @@ from txnrisk.session import ship_package
 
 TOKENS = 64
 COLUMNS = 2048
+NEAR_BITS = 20  # of 64 differ between sets with a similarity of about 0.4
 BLOCK_SHINGLES = 1 << 20
 _MULTIPLIERS = np.random.default_rng(20_011).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<int>"
@@ -80,30 +81,30 @@ def candidate_links(classes: DataFrame, threshold: float, trees: int, depth: int
     Each of ``trees`` trees branches the sets by chosen minwise tokens.  A node
     of at most ``small`` sets is compared exhaustively on the token estimate,
     with a margin of four standard errors below ``threshold``.  Larger nodes
-    branch again.  Where a node has not parted within ``depth`` levels, the sets that
-    share at least half of its first set's tokens are joined to that one, so large groups of
+    branch again.  Where a node has not parted within ``depth`` levels, the sets
+    near its first one, by a bit of each token, are joined to that one, so large groups of
     near copies are never expanded into pairs; the others, such as texts with one
     passage in common, follow a single token a level until their nodes are small.
     Two sets at the threshold share a leaf of one tree with a probability over 0.93.
     """
     sketches = classes.select("v", "sketch")
     rows = sketches.select("v", "sketch", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
-    agreed = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    bits = F.aggregate("sketch", F.lit(0).cast("long"), lambda all, token: F.shiftleft(all, 1).bitwiseOR((token % 2 != 0).cast("long"))).alias("bits")
     leaves, whole = [], []
     for level in count():
-        below = stored(rows.select("v", _children(2 if level < depth else 1).alias("node")), "branches")
-        sizes = below.groupBy("node").agg(F.count("*").alias("n"), F.min("v").alias("head")).where("n > 1")
-        placed = stored(below.join(sizes, "node"), "nodes")
+        marks = [bits] if level >= depth - 1 else []
+        below = stored(rows.select("v", *marks, _children(2 if level < depth else 1).alias("node")), "branches")
+        head = F.min(F.struct("v", *(["bits"] if marks else []))).alias("head")
+        placed = stored(below.join(below.groupBy("node").agg(F.count("*").alias("n"), head).where("n > 1"), "node"), "nodes")
         leaves.append(placed.where(F.col("n") <= small).groupBy("node").agg(F.array_sort(F.collect_list("v")).alias("m")).select("m"))
         large = placed.where(F.col("n") > small)
+        if marks:
+            near = F.bit_count(F.col("bits").bitwiseXOR(F.col("head.bits"))) <= NEAR_BITS
+            whole.append(large.where(near & (F.col("v") != F.col("head.v"))).select(F.col("v").alias("a"), F.col("head.v").alias("b")))
+            large = large.where(~near)
         if large.isEmpty():
             break
-        rows = large.join(sketches, "v")
-        if level >= depth - 1:
-            heads = sketches.select(F.col("v").alias("head"), F.col("sketch").alias("sb"))
-            met = stored(rows.withColumnRenamed("sketch", "sa").join(heads, "head").select("v", "node", "head", F.col("sa").alias("sketch"), (agreed >= TOKENS / 2).alias("near")), "met")
-            whole.append(met.where("near and v <> head").select(F.col("v").alias("a"), F.col("head").alias("b")))
-            rows = met.where("not near").select("v", "node", "sketch")
+        rows = large.select("v", "node").join(sketches, "v")
     groups = leaves[0]
     for more in leaves[1:]:
         groups = groups.unionByName(more)
@@ -113,6 +114,7 @@ def candidate_links(classes: DataFrame, threshold: float, trees: int, depth: int
         .select("a", F.explode(F.slice("m", F.col("i") + 2, F.size("m"))).alias("b"))
         .distinct()
     )
+    agreed = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     margin = 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
     near = (
         pairs.join(sketches.select(F.col("v").alias("a"), F.col("sketch").alias("sa")), "a")
