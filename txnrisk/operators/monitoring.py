@@ -239,8 +239,3 @@ def sustained(metrics: DataFrame, rules: list[tuple[str, str, str, int]] = SERVI
         (F.col("minutes") >= F.col("for_minutes")).alias("fired"),
         F.when(F.col("minutes") >= F.col("for_minutes"), F.col("started_at") + F.make_dt_interval(mins=F.col("for_minutes"))).alias("fired_at"),
     )
-
-
-def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: service alert conditions that held for their set duration, from the request log."""
-    return sustained(minute_metrics(read_table(spark, data_dir, "api_requests")))
