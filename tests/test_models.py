@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from txnrisk.operators import models
+from txnrisk.operators import information, models, tuning
 from txnrisk.operators.evaluation import auc_table
 from txnrisk.sources.tables import read_table
 
@@ -56,16 +56,40 @@ def test_forest_and_isolation_quality(spark, sf_mid):
     assert _auc(iso, "neg") >= 0.7
 
 
-def test_tuning_crosses_all_parameters_and_marks_the_best(spark, sf_mid):
-    assert {m: len(settings) for m, settings in models.TUNING_GRID.items()} == {"boosted_trees": 64, "random_forest": 8, "mlp": 3}
+def test_tuning_reports_smaller_ensembles_and_marks_the_best(spark, sf_mid):
+    assert {m: len(settings) for m, settings in tuning.TUNING_GRID.items()} == {"boosted_trees": 32, "random_forest": 4, "mlp": 3}
     ready, _, _ = models.prepared_splits(spark, sf_mid)
     train, validation = (ready.where(F.col("split") == name) for name in ("train", "validation"))
-    grid = {"boosted_trees": models.crossed(trees=[2], depth=[2], columns=[0.5], min_leaf=[1, 1000]), "random_forest": models.crossed(trees=[3], depth=[1, 4])}
-    rows = models.tune_members(train, validation, grid).collect()
-    assert [r["model"] for r in rows] == ["boosted_trees"] * 2 + ["random_forest"] * 2
+    grid = {"boosted_trees": tuning.crossed(depth=[2], columns=[0.5], min_leaf=[1, 1000]), "random_forest": tuning.crossed(depth=[1, 4])}
+    rows = tuning.tune_members(train, validation, grid, {"boosted_trees": [2, 5], "random_forest": [3]}).collect()
+    assert [r["model"] for r in rows] == ["boosted_trees"] * 4 + ["random_forest"] * 2
     for member in grid:
         own = [r for r in rows if r["model"] == member]
-        assert [r["validation_auc"] for r in own if r["best"]] == [max(r["validation_auc"] for r in own)]
+        assert max(r["validation_auc"] for r in own) in [r["validation_auc"] for r in own if r["best"]]
+    alone = models.boosted_trees(train, trees=2, depth=2, columns=0.5).transform(validation).withColumn("probability", models.positive_score(None))
+    assert abs(_auc(alone, "probability") - rows[0]["validation_auc"]) < 1e-12
+    assert len(tuning.tune_members(train, validation, {"random_forest": tuning.crossed(depth=[1, 2, 3])}, {"random_forest": [1]}, draws=2).collect()) == 2
+
+
+def test_information_matches_a_direct_count(spark, monkeypatch):
+    import numpy as np
+
+    rand = np.random.default_rng(4)
+    label = (rand.random(300) < 0.2).astype(int)
+    x = np.stack([rand.normal(size=300) + 2 * label, rand.normal(size=300), rand.integers(0, 6, 300) + label], axis=1)
+    psi = lambda n: -0.5772156649015329 + sum(1 / i for i in range(1, int(n)))
+    expected = []
+    for column in x.T:
+        terms = []
+        for value, own in zip(column, label, strict=True):
+            radius = np.sort(np.abs(column[label == own] - value))[3]
+            away = np.abs(column - value)
+            terms.append(psi(3) - psi((label == own).sum()) - psi((away < radius).sum() if radius else (away == 0).sum()))
+        expected.append(max(0.0, psi(300) + np.mean(terms)))
+    frame = spark.createDataFrame([(int(y), *map(float, row)) for y, row in zip(label, x, strict=True)] + [(0, None, float("nan"), None), (2, None, None, None)], "label int, a double, b double, c double")
+    monkeypatch.setattr(information.neighbour_bounds, "__defaults__", (20,))
+    found = {r["feature"]: r["mutual_information"] for r in information.nearest_information(frame, ["a", "b", "c"]).collect()}
+    assert np.allclose([found[c] for c in "abc"], expected, atol=1e-8)
 
 
 def test_exact_neighbours_match_brute_force(spark, sf_mid):

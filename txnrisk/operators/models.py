@@ -16,9 +16,7 @@
 
 from __future__ import annotations
 
-import itertools
 import math
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
@@ -33,7 +31,6 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double, hash_uniform
 from txnrisk.operators.ordering import percentile_map, range_bounds, with_bucket, with_row_index
@@ -569,45 +566,7 @@ def model_based_selection(spark: SparkSession, data_dir: str, method: str = "for
     return model_based_ranking(selection_frame(spark, data_dir), method, k)
 
 
-def binned_mutual_information(frame: DataFrame, bins: int = 20, k: int = 20) -> DataFrame:
-    """Mutual information of each feature with the label from equal-frequency bins.
-
-    Each feature is cut at approximate quantiles (one small array per
-    feature), then MI = sum p(b, y) log(p(b, y) / (p(b) p(y))) from a
-    (feature, bin, label) contingency count.  This is a plug-in estimator on
-    bins, not the nearest-neighbour estimator; it ranks features the same
-    way on strong signals.
-    """
-    spark = frame.sparkSession
-    probs = [i / bins for i in range(1, bins)]
-    qs = frame.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in FEATURES]).first()
-    items = []
-    for c in FEATURES:
-        edges = sorted({float(e) for e in (qs[c] or []) if e is not None})
-        b = sum((F.when(F.col(c) > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
-        items.append(F.struct(F.lit(c).alias("feature"), b.alias("bin")))
-    long = frame.select("label", F.explode(F.array(*items)).alias("_p")).select("label", "_p.feature", "_p.bin")
-    counts = long.groupBy("feature", "bin", "label").agg(F.count(F.lit(1)).alias("n"))
-    n = F.sum("n").over(Window.partitionBy("feature"))
-    pb = F.sum("n").over(Window.partitionBy("feature", "bin")) / n
-    py = F.sum("n").over(Window.partitionBy("feature", "label")) / n
-    pj = F.col("n") / n
-    mi = counts.select("feature", (pj * F.log(pj / (pb * py))).alias("_t")).groupBy("feature").agg(F.sum("_t").alias("mutual_information"))
-    rows = {r["feature"]: r["mutual_information"] for r in mi.collect()}
-    order = sorted(range(len(FEATURES)), key=lambda i: (-(rows.get(FEATURES[i]) or 0.0), i))
-    rank = {FEATURES[i]: r + 1 for r, i in enumerate(order)}
-    return spark.createDataFrame(
-        [(f, float(rows.get(f) or 0.0), rank[f], rank[f] <= k) for f in FEATURES],
-        "feature string, mutual_information double, rank int, selected boolean",
-    )
-
-
-def mutual_information(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Job: mutual information of each feature with the fraud label; the top k are selected."""
-    return binned_mutual_information(selection_frame(spark, data_dir), k=k)
-
-
-# ---------------------------------------------------------------- validation and tuning
+# ---------------------------------------------------------------- validation
 
 
 def stratified_folds(frame: DataFrame, k: int = 5, salt: str = "fold") -> DataFrame:
@@ -653,52 +612,3 @@ def cross_validation(frame: DataFrame, k: int = 5) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Job: stratified k-fold cross-validation of the forest and logistic members."""
     return cross_validation(selection_frame(spark, data_dir), k)
-
-
-def crossed(**values: list) -> list[dict]:
-    """Every combination of the parameters' values."""
-    return [dict(zip(values, chosen, strict=True)) for chosen in itertools.product(*values.values())]
-
-
-# Search space per member: parameter settings tried on the validation split.
-TUNING_GRID = {
-    "boosted_trees": crossed(trees=[100, 200], depth=[4, 6], rate=[0.05, 0.1], sample=[0.8, 0.9], columns=[0.8, 0.9], min_leaf=[1, 3]),
-    "random_forest": crossed(trees=[100, 200], depth=[10, 15], min_leaf=[1, 2]),
-    "mlp": crossed(layers=[(64,), (64, 32), (128, 64, 32)], epochs=[100]),
-}
-
-
-def tune_members(train: DataFrame, validation: DataFrame, grid: dict = TUNING_GRID, parallel: int = 4) -> DataFrame:
-    """Validation ROC AUC (exact, ties half) of each setting; the best per member is marked.
-
-    ``parallel`` settings are fitted at a time, since one fit is a long row of short stages.
-    """
-    import json
-
-    from txnrisk.operators.evaluation import auc_table
-
-    spark = train.sparkSession
-    fitters = {"boosted_trees": boosted_trees, "random_forest": random_forest, "mlp": perceptron}
-
-    def evaluate(task: tuple[str, dict]) -> tuple[str, str, float | None]:
-        member, params = task
-        model = fitters[member](train, **params)
-        scored = model.transform(validation).select(F.lit(member).alias("model_version"), "label", positive_score(None).alias("probability"))
-        return member, json.dumps(params), auc_table(scored).first()["roc_auc"]
-
-    with ThreadPool(parallel) as pool:
-        rows = pool.map(inheritable_thread_target(spark)(evaluate), [(m, p) for m, settings in grid.items() for p in settings], chunksize=1)
-    best = {}
-    for member, params, auc in rows:
-        if auc is not None and (member not in best or auc > best[member][1]):
-            best[member] = (params, auc)
-    return spark.createDataFrame(
-        [(m, p, a, best.get(m, (None,))[0] == p) for m, p, a in rows],
-        "model string, params string, validation_auc double, best boolean",
-    )
-
-
-def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: grid search of the three supervised members by validation ROC AUC."""
-    ready, _, _ = prepared_splits(spark, data_dir)
-    return tune_members(ready.where(F.col("split") == "train"), ready.where(F.col("split") == "validation"))
