@@ -7,9 +7,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from txnrisk.functions.stats import chi2_survival
 from txnrisk.operators import drift
+from txnrisk.sources.tables import latest_copy, read_table
 
 FEATURES = ["amount"] + [f"v{i}" for i in range(1, 29)]
 END = (pd.Timestamp("2026-05-01", tz="UTC") - pd.Timestamp("2026-03-01", tz="UTC")).total_seconds()
@@ -140,3 +142,25 @@ def test_wasserstein_matches_cdf_integral(spark, sf_mid, frames):
         fb = np.searchsorted(np.sort(b), grid, side="right") / len(b)
         expected = float(np.sum(np.abs(fa - fb)[:-1] * np.diff(grid))) / a.std()
         assert got[f] == pytest.approx(expected, rel=1e-9)
+
+
+def test_sliding_windows_match_a_direct_count(spark, sf_small):
+    txns = read_table(spark, sf_small, "card_txns")
+    features = ["amount", "v1", "v2"]
+    odd = txns.withColumn("v2", F.lit(3.0))
+    frame = latest_copy(odd).select("elapsed_seconds", *features).toPandas()
+    end = 61 * 86400.0
+    base = frame[(frame.elapsed_seconds >= end - 14 * 86400) & (frame.elapsed_seconds < end - 7 * 86400)]
+    expected = []
+    for i in range(25):
+        low = end - 7 * 86400 + i * 6 * 3600
+        now, drifted = frame[(frame.elapsed_seconds >= low) & (frame.elapsed_seconds < low + 86400)], 0
+        for c in features:
+            a, b = now[c].dropna().to_numpy(), base[c].dropna().to_numpy()
+            edges = np.linspace(min(a.min(), b.min()), max(a.max(), b.max()), 11)
+            share = lambda x: np.histogram(x, edges)[0] / len(x) + 1e-10
+            drifted += ((share(a) - share(b)) * np.log(share(a) / share(b))).sum() >= 0.1
+        expected.append((len(now), int(drifted)))
+    found = drift.sliding_windows(odd, features=features).orderBy("window_start").collect()
+    assert [(r["rows"], r["drifted_features"]) for r in found] == expected
+    assert drift.sliding_windows(odd.limit(0), features=features).count() == 0

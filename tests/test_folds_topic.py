@@ -1,5 +1,7 @@
 """Keyed folds and topic parsing against direct Python computations."""
 
+import datetime as dt
+import random
 import json
 import math
 import os
@@ -165,3 +167,28 @@ def test_search_total_and_page(spark, sf_mid):
     audit = table(sf_mid, "audit_logs").sort_values(["logged_at", "id"], ascending=False)
     assert [r["id"] for r in rows] == list(audit["id"].iloc[2:7])
     assert all(r["total"] == len(audit) for r in rows)
+
+
+def test_quota_of_clients_that_never_pause(spark):
+    """Request times made up for the test, against a walk through each client's requests in order."""
+    rand, start = random.Random(8), dt.datetime(2026, 4, 1)
+    steps = {"busy": [0.0, 0.5, 3.0], "steady": [20.0], "pauses": [1.0, 59.999999, 60.0, 400.0]}
+    rows = []
+    for client, gaps in steps.items():
+        at = start + dt.timedelta(seconds=rand.random())
+        for _ in range(1500):
+            at += dt.timedelta(seconds=rand.choice(gaps))
+            rows.append((len(rows), client, at))
+    expected, opened = {}, {}
+    for i, client, at in rows:
+        if client not in opened or at >= opened[client][0] + dt.timedelta(seconds=60):
+            opened[client] = (at, 0)
+        opened[client] = (opened[client][0], opened[client][1] + 1)
+        expected[i] = opened[client]
+    rand.shuffle(rows)
+    requests = spark.createDataFrame(rows, "request_id long, client_id string, requested_at timestamp")
+    for block_seconds in (60, 100, 3600):
+        found = folds.quota_windows(requests, limit=30, block_seconds=block_seconds).collect()
+        assert {r["request_id"]: (r["window_start"], r["position"]) for r in found} == expected
+        assert all(r["over_limit"] == (r["position"] > 30) and r["remaining"] == max(30 - r["position"], 0) for r in found)
+    assert folds.quota_windows(requests.limit(0)).count() == 0

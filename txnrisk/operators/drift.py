@@ -16,6 +16,8 @@ import datetime as dt
 import json
 import math
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -433,45 +435,57 @@ def sliding_windows(txns: DataFrame, as_of: str = DEFAULT_AS_OF, window_hours: i
                     period_hours: int = 168, features: list[str] = NUMERIC_FEATURES, limit: float = 0.1) -> DataFrame:
     """Feature drift of each 24-hour window (6-hour steps over a week) against one baseline week.
 
-    Rows are assigned to every window that covers them (at most
-    window / step copies), then PSI is computed per (window, feature) with
-    the same grouped aggregates as a single comparison.
+    The steps cut the week into panes.  The extremes of every pane and of the baseline
+    give each window's ten bins; all windows' bin edges together cut a feature's axis into
+    cells.  Each row is then counted once, in its pane's cell, and a window's bins are sums of cells.
+    What reaches the driver is bounded by the numbers of panes, features and edges.
     """
     end = elapsed_at(parse_as_of(as_of))
-    start = end - period_hours * 3600.0
-    base_lo = end - 2 * period_hours * 3600.0
-    n_windows = int((period_hours - window_hours) / step_hours) + 1
+    start, step = end - period_hours * 3600.0, step_hours * 3600.0
+    across, panes = window_hours // step_hours, period_hours // step_hours
+    if window_hours % step_hours or period_hours % step_hours:
+        raise ValueError("windows and period must consist of whole steps")
     e = F.col("elapsed_seconds")
-    in_range = (e >= base_lo) & (e < end)
+    in_range = (e >= end - 2 * period_hours * 3600.0) & (e < end)
     ids = txns.where(in_range).select("transaction_id").distinct()
-    rows = latest_copy(txns.join(ids, "transaction_id", "left_semi")).where(in_range)
-    step = step_hours * 3600.0
-    width = window_hours * 3600.0
-    # Window i covers [start + i*step, start + i*step + width); a row at t belongs to
-    # i in [ceil((t - start - width) / step + tiny), floor((t - start) / step)].
-    first_i = F.greatest(F.lit(0), F.floor((e - F.lit(start) - F.lit(width)) / F.lit(step)).cast("int") + 1)
-    last_i = F.least(F.lit(n_windows - 1), F.floor((e - F.lit(start)) / F.lit(step)).cast("int"))
-    current = rows.where(e >= start).select(
-        "*", F.explode(F.sequence(first_i, F.greatest(last_i, first_i - 1))).alias("window")
-    ).where(F.col("window") <= last_i)
-    baseline = rows.where(e < start)
-    long_cur = long_values(current.withColumn("side", F.lit("current")), features, keep=["side", "window"])
-    win_rows = current.groupBy("window").agg(F.count(F.lit(1)).alias("rows"))
-    base_long = long_values(baseline.withColumn("side", F.lit("baseline")), features)
-    # The baseline is compared with every window: replicate it once per window (a fixed factor).
-    base_rep = base_long.withColumn("window", F.explode(F.sequence(F.lit(0), F.lit(n_windows - 1))))
-    psi = psi_table(long_cur.unionByName(base_rep.select("side", "window", "feature", "value")), ["window"])
-    drifted = psi.groupBy("window").agg(F.count_if(F.col("psi") >= limit).alias("drifted_features"))
-    out = win_rows.join(drifted, "window", "left").select(
-        (ts_literal(parse_as_of(as_of) - dt.timedelta(hours=period_hours)) + F.make_dt_interval(hours=F.col("window") * step_hours)).alias("window_start"),
-        F.col("rows").cast("long"),
-        F.coalesce("drifted_features", F.lit(0)).cast("int").alias("drifted_features"),
-    )
-    return out.select(
-        "window_start", "rows", "drifted_features",
-        (F.col("drifted_features") / F.lit(float(len(features)))).alias("drifted_share"),
-        (F.col("drifted_features") / F.lit(float(len(features))) >= 0.5).alias("drift"),
-    )
+    pane = F.when(e < start, -1).otherwise(F.floor((e - start) / step)).cast("int").alias("pane")
+    rows = cut_lineage(latest_copy(txns.join(ids, "transaction_id", "left_semi")).where(in_range).select(pane, *[clean_double(c).alias(c) for c in features]))
+    extremes = {r["pane"]: r for r in rows.groupBy("pane").agg(F.count("*").alias("rows"), *[f(c).alias(f"{f.__name__}_{c}") for c in features for f in (F.min, F.max)]).collect()}
+    windows = [i for i in range(panes - across + 1) if any(p in extremes for p in range(i, i + across))]
+
+    edges: dict[tuple[int, str], np.ndarray] = {}
+    for i in windows:
+        seen = [extremes[p] for p in (-1, *range(i, i + across)) if p in extremes]
+        for c in features:
+            if known := [r for r in seen if r[f"min_{c}"] is not None]:
+                low, high = min(r[f"min_{c}"] for r in known), max(r[f"max_{c}"] for r in known)
+                edges[i, c] = low + (high - low) * np.arange(1, 10) / 10 if high > low else np.full(9, np.inf)
+    cuts = {c: np.unique([x for (_, name), found in edges.items() if name == c for x in found if np.isfinite(x)]) for c in features}
+    cells = {c: np.zeros((panes + 1, len(cuts[c]) + 1)) for c in features}  # the baseline is the last pane, -1
+    cutter = Bucketizer(splitsArray=[[-np.inf, *map(float, cuts[c]), np.inf] for c in features if len(cuts[c])],
+                        inputCols=[c for c in features if len(cuts[c])], outputCols=[f"_cell_{c}" for c in features if len(cuts[c])], handleInvalid="keep")
+    placed = cutter.transform(rows) if cutter.getInputCols() else rows
+    cell = lambda c: F.when(F.col(c).isNotNull(), F.col(f"_cell_{c}") if len(cuts[c]) else F.lit(0.0)).cast("int")
+    items = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), cell(c).alias("cell")) for c in features])).alias("_v")
+    for r in placed.select("pane", items).select("pane", "_v.*").where("cell is not null").groupBy("pane", "feature", "cell").count().collect():
+        cells[r["feature"]][r["pane"], r["cell"]] = r["count"]
+
+    def stability(i: int, c: str) -> float:
+        if (i, c) not in edges:
+            return 0.0
+        bins = np.searchsorted(edges[i, c], np.concatenate([[-np.inf], cuts[c]]), "right")
+        now, before = (np.bincount(bins, n, minlength=10) for n in (cells[c][i : i + across].sum(axis=0), cells[c][-1]))
+        if not now.sum() or not before.sum():
+            return 0.0
+        now, before = now / now.sum() + EPS_PSI, before / before.sum() + EPS_PSI
+        return float(((now - before) * np.log(now / before)).sum())
+
+    out = []
+    for i in windows:
+        drifted = sum(stability(i, c) >= limit for c in features)
+        begin = parse_as_of(as_of) - dt.timedelta(hours=period_hours - i * step_hours)
+        out.append((begin, sum(extremes[p]["rows"] for p in range(i, i + across) if p in extremes), drifted, drifted / len(features), drifted / len(features) >= 0.5))
+    return txns.sparkSession.createDataFrame(out, "window_start timestamp, rows long, drifted_features int, drifted_share double, drift boolean")
 
 
 def sliding_drift(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:

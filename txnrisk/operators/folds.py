@@ -5,14 +5,15 @@ not a window aggregate.  A fold only looks back a bounded time (one hour, a
 48-hour cooldown, a 60-second window), so a gap longer than that resets its
 state: events are cut into independent segments at such gaps (positions and
 running counts from ``ordering``, never a single-partition window), and each
-(key, segment) is folded by ``applyInPandas`` on its sorted rows.  A busy
-client or a long alert burst is thereby split wherever its traffic pauses.
+(key, segment) is folded by ``applyInPandas`` on its sorted rows.  The request
+quota also splits clients that never pause, see ``window_starts``.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordering import descending_cumulative, with_row_index
@@ -140,40 +141,79 @@ def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- request quota
 
-QUOTA_SCHEMA = "request_id long, client_id string, window_start timestamp, position int, over_limit boolean, remaining int"
+BLOCK_SECONDS = 3600
 
 
-def _quota_fold(limit: int, period: pd.Timedelta):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["requested_at", "request_id"], kind="mergesort")
-        start = None
-        pos = 0
-        starts, positions = [], []
-        for t in pdf["requested_at"]:
-            if start is None or t >= start + period:
-                start, pos = t, 0
-            pos += 1
-            starts.append(start)
-            positions.append(pos)
-        positions_s = pd.Series(positions, dtype="int32")
-        return pd.DataFrame({
-            "request_id": pdf["request_id"].to_numpy(),
-            "client_id": pdf["client_id"].to_numpy(),
-            "window_start": pd.Series(starts).to_numpy(),
-            "position": positions_s.to_numpy(),
-            "over_limit": (positions_s > limit).to_numpy(),
-            "remaining": (limit - positions_s).clip(lower=0).astype("int32").to_numpy(),
-        })
+def _next_opener(times: np.ndarray, period: int) -> np.ndarray:
+    """For each request the first one outside a window that it opens; their number if there is none."""
+    return np.searchsorted(times, times + period, "left")
 
-    return fold
 
+def _handover(times: np.ndarray, block_start: int, period: int) -> tuple[list[int], list[int]]:
+    """How a block passes on an open window: ``upto[i]`` and ``ends[i]``.
 
-def quota_windows(requests: DataFrame, limit: int = 100, period_seconds: int = 60) -> DataFrame:
+    A window that is open until at most ``upto[i]``, and longer than ``upto[i - 1]``, leaves
+    ``ends[i]`` as the end of the block's last window.
+    """
+    last = np.minimum(_next_opener(times, period), len(times) - 1)
+    last = np.where(_next_opener(times, period) == len(times), np.arange(len(times)), last)
+    while (further := last[last] != last).any():
+        last = np.where(further, last[last], last)
+    first = np.arange(min(len(times), np.searchsorted(times, block_start + period, "left") + 1))
+    ends = times[last[first]] + period
+    kept = np.flatnonzero(np.append(ends[1:] != ends[:-1], True))
+    return times[first[kept]].tolist(), ends[kept].tolist()
+
+
+def window_starts(requests: DataFrame, period_seconds: int = 60, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """``requests(request_id, client_id, requested_at)`` with ``window_start``, the time of the request that opened its window.
+
+    A window depends on the one before it, so a client that never pauses is one long chain.
+    It is cut into blocks of time.  Each block first works out, for every
+    window that may still be open when it begins, which one is open when it ends.  A pass
+    over these short tables gives each block its true beginning, and all blocks then
+    find their windows side by side.
+    """
+    period, length = int(period_seconds * 1_000_000), int(max(block_seconds, period_seconds) * 1_000_000)
+    at = F.unix_micros("requested_at")
+    rows = requests.select("request_id", "client_id", "requested_at", at.alias("_at"), F.floor(at / length).alias("_block"))
+    keys = ["client_id", "_block"]
+
+    def hand_over(block: pd.DataFrame) -> pd.DataFrame:
+        upto, ends = _handover(np.sort(block["_at"].to_numpy()), int(block["_block"].iloc[0]) * length, period)
+        return pd.DataFrame({"client_id": [block["client_id"].iloc[0]], "_block": [block["_block"].iloc[0]], "_upto": [upto], "_ends": [ends]})
+
+    def follow(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks, open_until, begins = blocks.sort_values("_block"), np.iinfo(np.int64).min, []
+        for upto, ends in zip(blocks["_upto"], blocks["_ends"], strict=True):
+            begins.append(open_until)
+            place = np.searchsorted(upto, open_until, "left")
+            open_until = int(ends[place]) if place < len(ends) else open_until
+        return blocks[keys].assign(_open_until=begins)
+
+    def assign(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("_at")
+        times, open_until = block["_at"].to_numpy(), int(block["_open_until"].iloc[0])
+        at, following = int(np.searchsorted(times, open_until, "left")), _next_opener(times, period)
+        starts = np.full(len(times), open_until - period if at else 0)
+        while at < len(times):
+            starts[at : following[at]] = times[at]
+            at = following[at]
+        return block[["request_id", "client_id", "_at"]].assign(_start=starts)
+
+    tables = rows.select(*keys, "_at").groupBy(*keys).applyInPandas(hand_over, "client_id string, _block long, _upto array<long>, _ends array<long>")
+    begins = tables.groupBy("client_id").applyInPandas(follow, "client_id string, _block long, _open_until long")
+    found = rows.drop("requested_at").join(begins, keys).groupBy(*keys).applyInPandas(assign, "request_id long, client_id string, _at long, _start long")
+    return found.select("request_id", "client_id", F.timestamp_micros("_at").alias("requested_at"), F.timestamp_micros("_start").alias("window_start"))
+
+
+def quota_windows(requests: DataFrame, limit: int = 100, period_seconds: int = 60, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Per client, fixed windows opened by the first request outside an open window."""
-    rows = requests.select("request_id", "client_id", "requested_at")
-    segmented = gap_segments(rows, ["client_id"], "requested_at", ["request_id"], period_seconds, inclusive=True)
-    return segmented.groupBy("client_id", SEGMENT).applyInPandas(
-        _quota_fold(limit, pd.Timedelta(seconds=period_seconds)), QUOTA_SCHEMA
+    order = Window.partitionBy("client_id", "window_start").orderBy("requested_at", "request_id")
+    placed = window_starts(requests, period_seconds, block_seconds).withColumn("position", F.row_number().over(order))
+    return placed.select(
+        "request_id", "client_id", "window_start", "position", (F.col("position") > limit).alias("over_limit"),
+        F.greatest(F.lit(limit) - F.col("position"), F.lit(0)).alias("remaining"),
     )
 
 
