@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -240,6 +241,22 @@ def test_main_text_of_hard_pages(spark):
     assert [(r["text"], r["n_chars"]) for r in rows] == [("", 0), ("", 0)]
 
 
+def test_main_text_of_broken_tags():
+    prose = "The cat is in the house and it was on the mat with the dog for an hour or so, as they have been."
+    for tag in ('<b title="5" wide" lang="x">', '<b title="a > b">', "<b title='it' s'>", '<b data-x="<i>y</i>">', '<b title = "x/y"/>', "<b title=it's>"):
+        assert main_text(f"<p>{tag}{prose}</p>") == prose, tag
+    assert main_text(f'<p title="x>{prose}</p><p class="y">{prose}</p>') == f"{prose}\n\n{prose}"
+    assert main_text(f"<p>{prose}</p><a href='x") == prose
+    assert main_text(f"<div><h1>Title</h1></div><article><p>{prose}</p></article>") == f"Title\n\n{prose}"
+
+
+@pytest.mark.parametrize("part", ['<a title="', "<a b='", "<a ", "<canvas>", "</i><b>", '="', "<!", "<b><p>"])
+def test_main_text_takes_time_in_proportion(part):
+    started = time.process_time()
+    main_text("<i>" + part * 40_000)
+    assert time.process_time() - started < 5
+
+
 def test_url_rules_and_links(spark):
     link = '<a href="https://good.org/x">'
     pages = [(1, "http://A.example.com/en/1", ""), (2, "http://www.example.com/en/1?q", link), (3, "http://x.net/es/", ""), (4, "http://farm.io/", '<a href="http://x.net/">'),
@@ -314,6 +331,19 @@ def test_stages_without_languages_labels_or_documents(spark, tmp_path):
     assert mixing.mix(raw, one).where("chosen").count() == 4
 
 
+def test_stages_keep_columns_with_any_name(spark, tmp_path):
+    names = ["score", "tokens", "text_hash", "lang_pred", "rate", "features", "n_tokens", "draw", "kept_id", "bad_id", "shares", "group"]
+    rows = [(i, " ".join(f"w{i}{k}" for k in range(30)), "aa", *[f"{c}{i}" for c in names]) for i in range(8)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, " + ", ".join(f"{c} string" for c in names))
+    spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, rows[7][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        kept = [tuple(r) for r in found.collect()]
+        assert set(kept) <= set(rows) and len(kept) >= (1 if name == "mixing" else 7), name
+
+
 def test_empty_tables(spark, texts):
     none, items = documents(spark, texts).limit(0), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert near_text.near_copies(none).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +22,12 @@ STOP_WORDS = frozenset(
     "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont avec ou son "
     "el los las del y por con una su para es al lo como más o pero sus le ha me si sin sobre este".split()
 )
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag ends at the first > outside of a quoted value, and only = opens one; a quote that no
+# white space, slash or > follows at its end is a stray one.  Possessive parts never look back.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')(?=[\s/>])|[^>])*+)>""", re.S
+)
+_OPENING = re.compile("<[A-Za-z/!?]")
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -68,7 +74,7 @@ class Block:
     """
 
     section: int
-    heading: bool
+    heading: int  # 1 to 6, 0 for none
     covers: tuple[Cover, ...] = ()
     text: list[str] = field(default_factory=list)
     link_chars: int = 0
@@ -115,7 +121,7 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, int, tuple[Cover, ...]]] = []  # name, whether its text is left out, section, covers
     sections, at, current, main_outside = 0, 0, None, False
-    links = 0
+    links, depth, unclosed, last = 0, Counter(), set(), page.rfind(">") + 1
 
     def add(text: str) -> None:
         nonlocal current
@@ -125,7 +131,7 @@ def text_blocks(page: str) -> list[Block]:
             if text.isspace():
                 return
             section, covers = open_tags[-1][2:] if open_tags else (0, ())
-            current = Block(section, any(re.fullmatch("h[1-6]", name) for name, *_ in open_tags[-3:]), covers)
+            current = Block(section, max((int(name[1]) for name, *_ in open_tags[-3:] if re.fullmatch("h[1-6]", name)), default=0), covers)
             blocks.append(current)
         current.text.append(text)
         if links:
@@ -134,9 +140,10 @@ def text_blocks(page: str) -> list[Block]:
     def close(upto: int) -> None:
         nonlocal links
         links -= sum(name == "a" for name, *_ in open_tags[upto:])
+        depth.subtract(name for name, *_ in open_tags[upto:])
         del open_tags[upto:]
 
-    while found := _TOKEN.search(page, at):
+    while found := _TOKEN.search(page, at, last):
         add(page[at : found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
@@ -145,13 +152,13 @@ def text_blocks(page: str) -> list[Block]:
         if tag in BLOCKS:
             current = None
         if found[1]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    close(i)
-                    break
+            if depth[tag]:
+                close(max(i for i, open_tag in enumerate(open_tags) if open_tag[0] == tag))
             continue
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+            end = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+            if not end:
+                unclosed.add(tag)
             at = end.end() if end else len(page) if tag in ("script", "style") else at
             continue
         if tag == "br":
@@ -159,7 +166,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         ends = ("p",) if tag in BLOCKS else ()
-        for i in range(len(open_tags) - 1, -1, -1):
+        for i in range(len(open_tags) - 1, -1, -1) if tag in BLOCKS or tag in CLOSES else ():
             name = open_tags[i][0]
             if name in ends or name in CLOSES.get(tag, ()):
                 close(i)
@@ -178,7 +185,9 @@ def text_blocks(page: str) -> list[Block]:
         cover = None if hidden else _cover(tag, found[3])
         open_tags.append((tag, hidden, section, (*covers, cover) if cover else covers))
         links += tag == "a"
-    add(page[at:])
+        depth[tag] += 1
+    rest = _OPENING.search(page, at)  # a tag that never ends
+    add(page[at : rest.start()] if rest else page[at:])
     return _uncovered(blocks, main_outside)
 
 
@@ -214,10 +223,15 @@ def main_text(page: str | None) -> str:
     First each block is judged alone.  Blocks that stay open, short ones above
     all, then take the label of the nearest decided block of their article; the
     better label wins a tie, and headings look ahead only.  An article without a block
-    decided as good keeps all its open ones.  Where a page marks its article, text outside is left out.
+    decided as good keeps all its open ones.  Where a page marks its article, text outside is left out,
+    but for a main heading right above an article that has none.
     """
     blocks = [(b, text) for b in text_blocks(page or "") if (text := " ".join(html.unescape("".join(b.text)).split()))]
-    if any(b.section for b, _ in blocks):
+    first = next((i for i, (b, _) in enumerate(blocks) if b.section), None)
+    if first is not None:
+        titled = any(b.heading == 1 for b, _ in blocks if b.section)
+        if first and not titled and blocks[first - 1][0].heading == 1:
+            blocks[first - 1][0].section = blocks[first][0].section  # the title right above the article
         blocks = [(b, text) for b, text in blocks if b.section]
     labels = _first_pass(blocks)
     kept = []
