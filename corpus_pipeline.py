@@ -17,6 +17,18 @@ from txnrisk.llm.phrase_index import contamination
 from txnrisk.llm.sharding import assign_shards, plan_map, row_sizes, slot_sizes
 
 SHARDS = 40
+OWN = "own_"
+USED = ("doc_id", "text")
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``OWN`` before the names of all columns that no stage reads, so that none clashes with a stage's own."""
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in USED else OWN + c) for c in docs.columns])
+
+
+def together(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, under their own names, of ``rows`` that come from ``apart(docs)``."""
+    return rows.select(*[F.col(f"`{c if c in USED else OWN + c}`").alias(c) for c in docs.columns])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,8 +40,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return together(identify(apart(docs), model).where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,11 +56,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     kept = kept.unionByName(found.where("group is null").drop("group")).withColumnsRenamed({"doc_id": "kept_id", "text_hash": "kept_hash"})
     text_hash = F.xxhash64(F.col("text").cast("string"))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")) & (text_hash == F.col("kept_hash"))
-    rows = docs.join(kept, same, "left_semi")
+    rows = apart(docs).join(kept, same, "left_semi")
     if found.where("rows > 1 and doc_id is not null").isEmpty():
-        return rows
+        return together(rows, docs)
     named = rows.where("doc_id is not null").withColumn("kept_hash", text_hash)  # the same row more than once
-    return named.dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash").unionByName(rows.where("doc_id is null"))
+    once = named.dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash")
+    return together(once.unionByName(rows.where("doc_id is null")), docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,12 +69,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     found = contamination(docs, load(spark, data_dir, "benchmark"))
     bad = found.where("contaminated").select(F.col("doc_id").alias("bad_id"), "text_hash").distinct()
     same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.join(bad, same, "left_anti")
+    return together(apart(docs).join(bad, same, "left_anti"), docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out low-quality and toxic documents to their target shares of all tokens."""
-    return mix(docs, load(spark, data_dir, "labels")).where("chosen").select(*docs.columns)
+    return together(mix(apart(docs), load(spark, data_dir, "labels")).where("chosen"), docs)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
