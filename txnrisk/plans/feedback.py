@@ -3,7 +3,7 @@
 New rows are the day's scored predictions whose transactions an analyst
 reviewed, minus transactions already in the feedback table (an anti-join);
 they are appended, the feedback quality of the last week is assessed, and
-30 days of feedback are exported with customer and merchant features.
+30 days of feedback, that of earlier runs included, are exported with customer and merchant features.
 """
 
 from __future__ import annotations
@@ -78,7 +78,9 @@ def feedback_collection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     collected = existing_table(spark, base + "/feedback_labels")
     unseen = rows if collected is None else rows.join(collected.select("transaction_id"), "transaction_id", "left_anti")
     unseen.write.mode("append").parquet(base + "/feedback_labels")
-    everything = existing.select(*rows.columns).unionByName(rows)
+    everything = existing.select(*rows.columns).unionByName(unseen)
+    if collected is not None:  # what earlier runs appended
+        everything = everything.unionByName(collected)
     feedback_quality(everything, as_of).withColumn("as_of", ts_literal(parse_as_of(as_of))).write.mode("append").parquet(base + "/quality")
     feedback_export(
         everything, read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "customer_features"),
