@@ -1,8 +1,9 @@
 """Splits, samples and model members: repeatability, shares and held-out quality."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from txnrisk.operators import information, models, tuning
+from txnrisk.operators import information, models, network, tuning
 from txnrisk.operators.evaluation import auc_table
 from txnrisk.sources.tables import read_table
 
@@ -72,8 +73,6 @@ def test_tuning_reports_smaller_ensembles_and_marks_the_best(spark, sf_mid):
 
 
 def test_information_matches_a_direct_count(spark, monkeypatch):
-    import numpy as np
-
     rand = np.random.default_rng(4)
     label = (rand.random(300) < 0.2).astype(int)
     x = np.stack([rand.normal(size=300) + 2 * label, rand.normal(size=300), rand.integers(0, 6, 300) + label], axis=1)
@@ -93,8 +92,6 @@ def test_information_matches_a_direct_count(spark, monkeypatch):
 
 
 def test_exact_neighbours_match_brute_force(spark, sf_mid):
-    import numpy as np
-
     ready, _, _ = models.prepared_splits(spark, sf_mid)
     pts = ready.select("transaction_id", *models.FEATURES).limit(800).cache()
     pdf = pts.toPandas()
@@ -106,3 +103,26 @@ def test_exact_neighbours_match_brute_force(spark, sf_mid):
     assert set(got) == set(expected)
     for key, dist in expected.items():
         assert np.allclose(got[key], dist)
+
+
+def test_gradients_match_small_changes_of_the_weights():
+    rand = np.random.default_rng(3)
+    net = network.Network(["a", "b"], np.zeros(2), np.ones(2), [(rand.normal(size=(2, 4)), rand.normal(size=4)), (rand.normal(size=(4, 1)), np.zeros(1))])
+    rows, labels, weights = rand.normal(size=(9, 2)), rand.integers(0, 2, 9), rand.random(9) + 0.5
+    _, found = net.gradient(rows, labels, weights)
+    for p, g in zip([p for layer in net.layers for p in layer], found, strict=True):
+        for at in np.ndindex(p.shape):
+            p[at] += 1e-6
+            above = net.gradient(rows, labels, weights)[0]
+            p[at] -= 2e-6
+            below = net.gradient(rows, labels, weights)[0]
+            p[at] += 1e-6
+            assert abs((above - below) / 2e-6 - g[at]) < 1e-5
+
+
+def test_perceptron_learns_and_is_stored_whole(spark, sf_mid, tmp_path):
+    scored = network.train_mlp(spark, sf_mid, str(tmp_path)).cache()
+    assert _auc(scored, "score") >= 0.85
+    (folder,) = tmp_path.iterdir()
+    assert network.load_network(spark, str(folder)).features == models.FEATURES
+    assert scored.where("score < 0 or score > 1 or score is null").count() == 0

@@ -242,11 +242,6 @@ def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None
     return _member_job(spark, data_dir, random_forest, "random_forest", out_dir)
 
 
-def train_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Job: fit the perceptron member on the balanced training split and score the test split."""
-    return _member_job(spark, data_dir, perceptron, "mlp", out_dir)
-
-
 # ---------------------------------------------------------------- isolation forest
 
 
