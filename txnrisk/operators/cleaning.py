@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double
 from txnrisk.operators.ordering import exact_percentiles, percentile_map
-from txnrisk.session import fresh_dir, job_dir
+from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topic import FEATURE_NAMES, parse_messages, typed_payload
 
@@ -367,7 +367,7 @@ def clean_chain(df: DataFrame, threshold: float = 0.5, label: str = "is_fraud")
     n = df.count()
     named = standardize_names(df, strict=False)
     n = step("standardize_names", df, named, n)
-    unique = named.dropDuplicates()
+    unique = cut_lineage(named.dropDuplicates())  # every later step reads it
     n = step("remove_duplicates", named, unique, n)
     shares, kept = drop_sparse(unique, threshold)
     dropped = [c for c in unique.columns if c not in kept.columns]

@@ -190,7 +190,7 @@ def psi_table(long: DataFrame, group: list[str], features: list[str] | None = No
     b = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) * (F.lit(float(bins)) / width)), F.lit(bins - 1))
     )
-    counts = long.join(ranges, keys).groupBy(*keys, b.alias("_bin")).agg(
+    counts = long.join(F.broadcast(ranges), keys).groupBy(*keys, b.alias("_bin")).agg(
         F.count_if(F.col("side") == base_side).alias("nb"), F.count_if(F.col("side") == other).alias("nc")
     )
     w = Window.partitionBy(*keys)

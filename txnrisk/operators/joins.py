@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import DEFAULT_AS_OF, clean_double, parse_as_of, risk_level, ts_literal
-from txnrisk.session import fresh_dir, job_dir
+from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import existing_table, read_table
 
 BROADCAST_ROWS = 2_000_000
@@ -22,7 +22,8 @@ BROADCAST_ROWS = 2_000_000
 
 def join_lookup(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",
                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is at most ``max_rows``."""
+    """Join a lookup table, broadcasting it only when its row count is at most ``max_rows``; it is computed once."""
+    small = cut_lineage(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -144,6 +144,8 @@ SERVICE_RULES = [
     ("HighLatencyP95", "warning", "p95_s > 0.1", 5),
     ("VeryHighLatencyP95", "critical", "p95_s > 0.5", 2),
     ("HighLatencyP50", "warning", "p50_s > 0.05", 10),
+    ("HighAPILatency", "warning", "p95_s > 2.0", 5),
+    ("APIRateLimitExceeded", "warning", "rejection_ratio * requests > 600", 2),
     ("HighTimeoutRate", "warning", "timeout_ratio > 0.02", 5),
     ("HighRejectionRate", "warning", "rejection_ratio > 0.1", 5),
     ("HighClientErrorRate", "warning", "client_error_ratio > 0.1", 10),

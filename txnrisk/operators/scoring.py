@@ -122,6 +122,21 @@ def member_gates(rows: DataFrame, min_recall: float = 0.80, max_fpr: float = 0.3
     return rows.sparkSession.createDataFrame(out, "member string, recall double, fpr double, passed boolean")
 
 
+MODEL_GATES_SQL = """
+WITH latest AS (SELECT transaction_id, is_fraud FROM card_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC) = 1),
+s AS (SELECT m.*, is_fraud = 1 AS fraud FROM member_scores m JOIN latest USING (transaction_id) WHERE is_fraud IS NOT NULL AND model_version = 'fx-2026.04.1'),
+f AS (
+  SELECT 'boosted' AS member, boosted >= 0.5 AS flagged, fraud FROM s UNION ALL SELECT 'forest', forest >= 0.5, fraud FROM s
+  UNION ALL SELECT 'mlp', mlp >= 0.5, fraud FROM s UNION ALL SELECT 'isolation', isolation_vote = -1, fraud FROM s
+), r AS (
+  SELECT member, coalesce(count_if(flagged AND fraud) / nullif(count_if(fraud), 0), 0.0) AS recall,
+    coalesce(count_if(flagged AND NOT fraud) / nullif(count_if(NOT fraud), 0), 0.0) AS fpr
+  FROM f WHERE flagged IS NOT NULL GROUP BY 1
+), g AS (SELECT *, CASE WHEN member <> 'isolation' THEN recall >= 0.80 AND fpr <= 0.30 END AS passed FROM r)
+FROM g UNION ALL SELECT 'all', NULL, NULL, bool_and(passed) FROM g
+"""
+
+
 def model_gates(spark: SparkSession, data_dir: str, model_version: str = "fx-2026.04.1",
                 min_recall: float = 0.80, max_fpr: float = 0.30) -> DataFrame:
     """Job: recall and FPR gates of each ensemble member of one model version."""

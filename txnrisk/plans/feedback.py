@@ -25,7 +25,8 @@ def new_feedback(predictions: DataFrame, txns: DataFrame, feedback: DataFrame, a
         (F.col("created_at") >= ts_literal(end - dt.timedelta(hours=24))) & (F.col("created_at") < ts_literal(end))
         & F.col("prediction").isNotNull()
     )
-    truth = latest_copy(txns.select("transaction_id", "ingestion_timestamp", "analyst_reviewed", "is_fraud")).where(
+    asked = txns.join(recent.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    truth = latest_copy(asked.select("transaction_id", "ingestion_timestamp", "analyst_reviewed", "is_fraud")).where(
         F.col("analyst_reviewed") & F.col("is_fraud").isNotNull()
     ).select("transaction_id", "is_fraud")
     fresh = recent.join(truth, "transaction_id").join(feedback.select("transaction_id"), "transaction_id", "left_anti")
@@ -62,7 +63,7 @@ def feedback_export(feedback: DataFrame, txns: DataFrame, customers: DataFrame,
     """30 days of feedback joined to the transaction and the latest customer and merchant snapshots."""
     end = parse_as_of(as_of)
     recent = feedback.where((F.col("created_at") >= ts_literal(end - dt.timedelta(days=days))) & (F.col("created_at") <= ts_literal(end)))
-    tx = latest_copy(txns).drop("is_fraud")
+    tx = latest_copy(txns.join(recent.select("transaction_id").distinct(), "transaction_id", "left_semi")).drop("is_fraud")
     cust = latest_copy(customers, "customer_id", "updated_at").select("customer_id", "num_purchases_24h", "avg_transaction_amount")
     merch = latest_copy(merchants, "merchant_id", "updated_at").select("merchant_id", "merchant_risk_score")
     out = recent.join(tx, "transaction_id")

@@ -106,6 +106,30 @@ def hourly_drift_monitor(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     return result
 
 
+HOURLY_DRIFT_MONITOR_SQL = f"""
+WITH latest AS (FROM card_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC) = 1),
+w AS (SELECT elapsed_seconds >= 60 * 86400 AS now, * FROM latest WHERE elapsed_seconds >= 53 * 86400 AND elapsed_seconds < 61 * 86400),
+long AS (SELECT now, feature, value FROM (SELECT now, {", ".join(NUMERIC_FEATURES)} FROM w) UNPIVOT (value FOR feature IN ({", ".join(NUMERIC_FEATURES)})) WHERE NOT isnan(value)),
+b AS (SELECT *, min(value) OVER f AS lo, max(value) OVER f AS hi FROM long WINDOW f AS (PARTITION BY feature)),
+n AS (SELECT feature, CASE WHEN hi = lo THEN 0 ELSE least(floor((value - lo) * (10 / (hi - lo))), 9) END AS bin, count_if(now) AS c, count_if(NOT now) AS p FROM b GROUP BY ALL),
+q AS (SELECT feature, c / sum(c) OVER f + 1e-10 AS c, p / sum(p) OVER f + 1e-10 AS p FROM n WINDOW f AS (PARTITION BY feature)),
+psi AS (SELECT feature, sum((c - p) * ln(c / p)) AS psi FROM q GROUP BY 1),
+rate AS (SELECT avg(is_fraud) FILTER (now) AS c, avg(is_fraud) FILTER (NOT now) AS p FROM w),
+pairs AS (SELECT greatest(c, 1e-4) AS c, greatest(p, 1e-4) AS p FROM rate UNION ALL SELECT greatest(1 - c, 1e-4), greatest(1 - p, 1e-4) FROM rate),
+r AS (SELECT feature, now, CASE WHEN var_pop(value) > 0 AND var_pop(is_fraud) > 0 THEN corr(value, is_fraud) END AS r FROM (
+  SELECT now, is_fraud, amount, v1, v2, v3 FROM w WHERE is_fraud IS NOT NULL) UNPIVOT (value FOR feature IN (amount, v1, v2, v3)) WHERE NOT isnan(value) GROUP BY ALL),
+m AS (
+  SELECT 'data_drift' AS metric_type, count_if(psi >= 0.1) / {len(NUMERIC_FEATURES)} AS metric_value, 0.05 AS threshold, 'HIGH' AS severity FROM psi
+  UNION ALL SELECT 'target_drift', sum((c - p) * ln(c / p)), 0.1, 'CRITICAL' FROM pairs
+  UNION ALL SELECT 'concept_drift', max(coalesce(abs(a.r - b.r), 0)), 0.2, 'MEDIUM' FROM r a JOIN r b ON a.feature = b.feature AND a.now AND NOT b.now
+)
+SELECT metric_type, CAST(metric_value AS DOUBLE) AS metric_value, CAST(threshold AS DOUBLE) AS threshold, metric_value > threshold AS threshold_exceeded,
+  CASE WHEN metric_value > threshold THEN severity END AS severity FROM m
+UNION ALL SELECT 'overall', count_if(metric_value > threshold), 0, count_if(metric_value > threshold) > 0,
+  ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][count_if(metric_value > threshold)::BIGINT + 1] FROM m
+"""
+
+
 # Alert rules on drift results: (rule, severity ladder as (limit, severity), highest first).
 PSI_LADDER = [(0.7, "CRITICAL"), (0.5, "HIGH")]
 RATE_CHANGE_LADDER = [(1.0, "CRITICAL"), (0.5, "HIGH")]

@@ -31,7 +31,8 @@ def reviewed_predictions(predictions: DataFrame, txns: DataFrame, as_of: str = D
         (F.col("created_at") >= ts_literal(end - dt.timedelta(hours=24))) & (F.col("created_at") < ts_literal(end))
         & F.col("prediction").isNotNull()
     )
-    truth = latest_copy(txns.select("transaction_id", "ingestion_timestamp", "analyst_reviewed", "is_fraud")).where(
+    asked = txns.join(day.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    truth = latest_copy(asked.select("transaction_id", "ingestion_timestamp", "analyst_reviewed", "is_fraud")).where(
         F.col("analyst_reviewed") & F.col("is_fraud").isNotNull()
     ).select("transaction_id", F.col("is_fraud").alias("label"))
     return day.join(truth, "transaction_id")
@@ -196,6 +197,27 @@ def compare_versions(scores: DataFrame, txns: DataFrame, models: DataFrame, chal
     return spark.createDataFrame(rows, "role string, model_version string, rows bigint, recall double, fpr double, f1 double, promote boolean")
 
 
+CHAMPION_CHALLENGER_SQL = """
+WITH latest AS (SELECT transaction_id, is_fraud FROM card_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC) = 1),
+champion AS (SELECT model_version FROM model_versions WHERE is_production),
+s AS (
+  SELECT transaction_id, CASE model_version WHEN 'fx-2026.04.2' THEN 'challenger' ELSE 'champion' END AS role, model_version,
+    0.50 * coalesce(boosted, 0) + 0.30 * coalesce(forest, 0) + 0.15 * coalesce(mlp, 0) + 0.05 * coalesce((1 - isolation_vote) / 2.0, 0) >= 0.5 AS flagged
+  FROM member_scores WHERE model_version = 'fx-2026.04.2' OR model_version IN (FROM champion)
+), e AS (
+  SELECT s.*, is_fraud = 1 AS fraud FROM s JOIN latest USING (transaction_id)
+  WHERE is_fraud IS NOT NULL QUALIFY count(DISTINCT role) OVER (PARTITION BY transaction_id) = 2
+), m AS (
+  SELECT role, model_version, count(*) AS rows, coalesce(count_if(flagged AND fraud) / nullif(count_if(fraud), 0), 0.0) AS recall,
+    coalesce(count_if(flagged AND NOT fraud) / nullif(count_if(NOT fraud), 0), 0.0) AS fpr,
+    coalesce(2 * count_if(flagged AND fraud) / nullif(count_if(flagged) + count_if(fraud), 0), 0.0) AS f1
+  FROM e GROUP BY 1, 2
+)
+SELECT m.*, n.recall >= 0.30 AND n.fpr <= 0.03 AND (CASE WHEN o.f1 = 0 THEN n.f1 > 0 ELSE n.f1 >= 1.01 * o.f1 END) AS promote
+FROM m, (FROM m WHERE role = 'challenger') n, (FROM m WHERE role = 'champion') o
+"""
+
+
 def champion_challenger(spark: SparkSession, data_dir: str, challenger: str = "fx-2026.04.2") -> DataFrame:
     """Job: compare the challenger with the production champion and decide promotion."""
     return compare_versions(read_table(spark, data_dir, "member_scores"), read_table(spark, data_dir, "card_txns"),
