@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from txnrisk.operators import information, models, network, tuning
+from txnrisk.operators import information, models, neighbours, network, tuning
 from txnrisk.operators.evaluation import auc_table
 from txnrisk.sources.tables import read_table
 
@@ -105,6 +105,23 @@ def test_exact_neighbours_match_brute_force(spark, sf_mid):
         assert np.allclose(got[key], dist)
 
 
+def test_neighbours_of_outliers_and_repeated_points(spark):
+    rand = np.random.default_rng(8)
+    x = np.vstack([rand.normal(size=(200, 3)), np.repeat([[0.5, 0.5, 0.5]], 60, axis=0), [[900.0, 0, 0], [0, -4000.0, 7]]])
+    points = spark.createDataFrame([(f"p{i:03}", *map(float, row)) for i, row in enumerate(x)], "id string, a double, b double, c double")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(d, np.inf)
+    rows = neighbours.exact_neighbours(points, "id", ["a", "b", "c"], 4, rows_per_cell=20).collect()
+    assert len(rows) == len(x)
+    for row in rows:
+        i, near = int(row["_key"][1:]), [int(n[1:]) for n in row["_nn"]]
+        assert len(set(near)) == 4 and i not in near
+        assert np.allclose(row["_dist"], np.sort(d[i])[:4]) and np.allclose(d[i][near], row["_dist"])
+    few = neighbours.exact_neighbours(points.limit(3), "id", ["a", "b", "c"], 4).collect()
+    assert [len(r["_nn"]) for r in few] == [2, 2, 2]
+    assert neighbours.exact_neighbours(points.limit(0), "id", ["a", "b", "c"]).count() == 0
+
+
 def test_gradients_match_small_changes_of_the_weights():
     rand = np.random.default_rng(3)
     net = network.Network(["a", "b"], np.zeros(2), np.ones(2), [(rand.normal(size=(2, 4)), rand.normal(size=4)), (rand.normal(size=(4, 1)), np.zeros(1))])

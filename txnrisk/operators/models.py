@@ -9,9 +9,8 @@
   drawn by hashing, trees are built in parallel with ``applyInPandas``, and
   the fitted forest (a few hundred small arrays) scores rows with
   ``mapInPandas``.
-* SMOTE needs each fraud row's nearest fraud neighbours; they are found
-  exactly by a cell search on the time axis with verified radii, so no
-  fraud row set is broadcast and no pair is materialised as a row.
+* SMOTE needs each fraud row's nearest fraud neighbours; ``neighbours`` finds
+  them exactly, cell by cell, so no task holds all fraud rows.
 """
 
 from __future__ import annotations
@@ -33,7 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double, hash_uniform
-from txnrisk.operators.ordering import percentile_map, range_bounds, with_bucket, with_row_index
+from txnrisk.operators.neighbours import exact_neighbours
+from txnrisk.operators.ordering import percentile_map, with_row_index
 from txnrisk.session import cut_lineage, fresh_dir, job_dir
 from txnrisk.sources.tables import latest_copy, read_table
 
@@ -384,90 +384,6 @@ def isolation_forest(spark: SparkSession, data_dir: str, contamination: float =
 # ---------------------------------------------------------------- SMOTE
 
 
-def _nearest(x: np.ndarray, points: np.ndarray, k: int, exclude: np.ndarray | None, chunk: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Indices and distances of the k nearest ``points`` to each row of ``x`` (Euclidean)."""
-    k = min(k, points.shape[0] - (1 if exclude is not None else 0))
-    if k <= 0:
-        return np.zeros((len(x), 0), dtype=np.int64), np.zeros((len(x), 0))
-    idx_out, dist_out = [], []
-    for start in range(0, len(x), chunk):
-        block = x[start:start + chunk]
-        d = ((block[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
-        if exclude is not None:
-            d[np.arange(len(block)), exclude[start:start + chunk]] = np.inf
-        idx = np.argpartition(d, k - 1, axis=1)[:, :k]
-        part = np.take_along_axis(d, idx, axis=1)
-        order = part.argsort(axis=1, kind="stable")
-        idx_out.append(np.take_along_axis(idx, order, axis=1))
-        dist_out.append(np.sqrt(np.take_along_axis(part, order, axis=1)))
-    return np.vstack(idx_out), np.vstack(dist_out)
-
-
-NEIGHBOUR_SCHEMA = "_key string, _nn array<string>, _dist array<double>, _verified boolean"
-
-
-def exact_neighbours(points: DataFrame, key: str, features: list[str], k: int = 5, lead: str = "elapsed_seconds",
-                     rows_per_cell: int = 2000) -> DataFrame:
-    """Each point's k nearest other points (Euclidean over ``features``), found exactly without all pairs.
-
-    Points are cut into range cells of ``lead``.  A point's candidates are
-    the points of its cell and of the cells within ``j`` of it; distances are
-    computed per cell with numpy (never emitted as rows).  Because the gap in
-    ``lead`` bounds the distance from below, a point whose k-th candidate
-    distance stays inside the searched ``lead`` range has its exact answer;
-    the others are searched again with ``j`` doubled, until the range spans
-    every cell.  Returns ``_key, _nn (keys), _dist``.
-    """
-    bounds = range_bounds(points, lead, rows_per_cell, 1_000_000)
-    edges = [-math.inf] + bounds + [math.inf]
-    ncell = len(bounds) + 1
-    tagged = cut_lineage(with_bucket(points.select(F.col(key).alias("_key"), *features), lead, bounds, "_cell"))
-    pending = tagged.select("_key", "_cell")
-    found = []
-    j = 1
-    while True:
-        cells = pending.select("_cell").distinct()
-        own = tagged.join(pending.select("_key"), "_key", "left_semi").withColumn("_t", F.col("_cell")).withColumn("_own", F.lit(True))
-        reach = F.sequence(F.greatest(F.col("_cell") - j, F.lit(0)), F.least(F.col("_cell") + j, F.lit(ncell - 1)))
-        cand = tagged.withColumn("_t", F.explode(reach)).join(
-            F.broadcast(cells.withColumnRenamed("_cell", "_t")), "_t", "left_semi"
-        ).withColumn("_own", F.lit(False))
-        span = j
-
-        def search(pdf: pd.DataFrame) -> pd.DataFrame:
-            t = int(pdf["_t"].iloc[0])
-            mine = pdf[pdf["_own"]]
-            others = pdf[~pdf["_own"]].reset_index(drop=True)
-            x_all = others[features].to_numpy(dtype=np.float64)
-            pos = {kk: i for i, kk in enumerate(others["_key"])}
-            x = mine[features].to_numpy(dtype=np.float64)
-            self_idx = np.array([pos[kk] for kk in mine["_key"]], dtype=np.int64)
-            idx, dist = _nearest(x, x_all, k, self_idx)
-            lo_cell, hi_cell = max(t - span, 0), min(t + span, ncell - 1)
-            lo, hi = edges[lo_cell], edges[hi_cell + 1]
-            everything = lo_cell == 0 and hi_cell == ncell - 1
-            lead_i = features.index(lead)
-            rows = []
-            for r, kk in enumerate(mine["_key"]):
-                have = idx.shape[1]
-                radius = dist[r, -1] if have else math.inf
-                xe = x[r, lead_i]
-                ok = everything or (have == k and xe - radius >= lo and xe + radius < hi)
-                rows.append((kk, [others["_key"].iloc[i] for i in idx[r]], [float(v) for v in dist[r]], bool(ok)))
-            return pd.DataFrame(rows, columns=["_key", "_nn", "_dist", "_verified"])
-
-        result = cut_lineage(own.unionByName(cand).groupBy("_t").applyInPandas(search, NEIGHBOUR_SCHEMA))
-        found.append(result.where(F.col("_verified")).drop("_verified"))
-        pending = result.where(~F.col("_verified")).select("_key").join(tagged.select("_key", "_cell"), "_key")
-        if pending.limit(1).count() == 0 or j >= ncell:
-            break
-        j *= 2
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out
-
-
 def smote_rows(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Training rows plus synthetic fraud rows x + g (y - x) until the classes balance.
 
