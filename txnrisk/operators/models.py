@@ -232,11 +232,6 @@ def _member_job(spark: SparkSession, data_dir: str, fit, name: str, out_dir: str
     return score_with(model, ready.where(F.col("split") == "test"))
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Job: fit the boosted-tree member on the training split and score the test split."""
-    return _member_job(spark, data_dir, boosted_trees, "boosted_trees", out_dir)
-
-
 def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: fit the random-forest member on the training split and score the test split."""
     return _member_job(spark, data_dir, random_forest, "random_forest", out_dir)
