@@ -1,11 +1,13 @@
 """Corpus operators against brute force and exact round trips, on texts made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -150,6 +152,19 @@ def test_rebalancing_moves_few_slots(spark):
     assert max(loads) - min(loads) <= 110
 
 
+def test_runs_start_from_the_latest_stored_map(spark, tmp_path):
+    docs = spark.range(6000).selectExpr("id doc_id", "repeat('x', cast(50 + id % 9 as int)) text")
+    runs = [{r["doc_id"]: r for r in sharding.shard_rows(rows, n, 512, str(tmp_path / "maps")).collect()} for rows, n in ((docs, 4), (docs, 4), (docs.where("doc_id < 5900"), 5))]
+    assert sharding.latest_map(spark, str(tmp_path / "none")) is None
+    assert {r["version"] for r in sharding.latest_map(spark, str(tmp_path / "maps")).collect()} == {3}
+    moved = [sum(a[i]["shard"] != b[i]["shard"] for i in b) for a, b in zip(runs, runs[1:])]
+    assert moved[0] <= 120 and 900 < moved[1] < 1500
+    for run, n in zip(runs, (4, 4, 5), strict=True):
+        loads = [sum(r["size"] for r in run.values() if r["shard"] == shard) for shard in range(n)]
+        mean = sum(loads) / n  # shards keep up to 1% more than the mean, which a new one then lacks
+        assert max(loads) <= 1.02 * mean and min(loads) >= 0.95 * mean
+
+
 def test_archive_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 300
     pages = [(1, "http://a", big), (2, "http://b", big), (3, None, big), (4, "http://c", "x"), (5, "http://c", "x"), (6, "u", None), (7, "u", ""), (None, "u", big)]
@@ -163,7 +178,30 @@ def test_archive_round_trip(spark, tmp_path):
         assert row["url"] == url
     records = {r["page_id"]: bytes(r["record"]) for r in archive.original_records(spark, path).collect()}
     assert all(records[i].startswith(b"WARC/1.1\r\n") and records[i].endswith((h or "").encode() + b"\r\n\r\n") for i, _, h in pages)
+    assert all(b"\r\nWARC-Date: 20" in record for record in records.values())
     assert spark.read.parquet(f"{path}/payloads").count() == 3
+    broken = archive.write_archive(spark.createDataFrame([(1, "http://a/\r\nb", "x")], "page_id long, url string, html string"), str(tmp_path), datetime(2024, 5, 6))
+    record = bytes(archive.original_records(spark, broken).first()["record"])
+    assert b"WARC-Date: 2024-05-06T00:00:00Z\r\nWARC-Target-URI: http://a/%0D%0Ab\r\n" in record
+
+
+def test_busy_hosts_are_judged_like_others(spark, monkeypatch):
+    urls = [f"http://h{i % 7}.org/{'es' if i % 7 < 2 else 'p'}/{i}" for i in range(60)] + [None, "no scheme", "http://H0.org/x", "http://h0.org/x"]
+    pages = spark.createDataFrame([(i, url, "") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    rules = url_trust.rule_table(spark, [("org", "/es/", "block"), ("h5.org", "/", "allow")])
+    found = []
+    for busy in (1, 7, 1000):
+        monkeypatch.setattr(url_trust, "BUSY_HOSTS", busy)
+        found.append({r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"], round(r["trust"], 9)) for r in url_trust.judge_urls(pages, rules).collect()})
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(urls)
+    assert found[0][62][3] == "block" and found[0][60][3] == "allow"
+
+
+def test_double_vectors_are_not_rounded(spark):
+    close = [math.cos(a := math.acos(0.95) - 1e-9), math.sin(a)]
+    apart = [math.cos(a := math.acos(0.95) + 1e-9), -math.sin(a)]
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, close), (3, apart)], "vec_id long, embedding array<double>")
+    assert {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(rows, recall=0.999999).collect()} == {1: 1, 2: 1, 3: 0}
 
 
 def test_token_counts_match_whole_texts(spark, texts):

@@ -7,6 +7,8 @@ Joining the two gives back each original record byte for byte.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from txnrisk.session import fresh_dir, job_dir
 REVISIT_FROM_BYTES = 1000
 
 
-def _header():
-    """The record's WARC header; fields that do not apply are left out."""
+def _header(date: str):
+    """The record's WARC header; fields that do not apply are left out, and line breaks in a url are percent-encoded."""
     uuid = F.regexp_replace(F.md5(F.concat_ws("|", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "url", "key")), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))  # null if the value is
     return F.concat_ws(
@@ -25,7 +27,8 @@ def _header():
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.col("record_type")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
+        line("WARC-Date", F.lit(date)),
+        line("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         F.when(F.col("record_type") == "revisit", line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         line("WARC-Refers-To-Page", F.col("refers_to").cast("string")),
@@ -35,13 +38,14 @@ def _header():
     )
 
 
-def write_archive(pages: DataFrame, folder: str) -> str:
+def write_archive(pages: DataFrame, folder: str, captured: dt.datetime | None = None) -> str:
     """Write ``pages(page_id, url, html)`` as an archive in a new folder under ``folder`` and return its path.
 
     Of the captures with one payload of at least 1000 bytes the one with the
     largest page_id is the response; the others revisit it.  Smaller payloads are
     always responses.  A null html is an empty payload.  Repeated rows, and rows
     without a page_id whose payload no other row has, are responses as well.
+    ``captured`` is when the pages were fetched, in UTC; without it the time of writing.
     """
     path = fresh_dir(folder)
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
@@ -57,7 +61,8 @@ def write_archive(pages: DataFrame, folder: str) -> str:
     records = captures.join(latest, "key", "left").select(
         "*", F.when(revisits, "revisit").otherwise("response").alias("record_type"), F.when(revisits, F.col("latest")).alias("refers_to")
     )
-    records.select("page_id", "key", _header().alias("header")).write.parquet(f"{path}/headers")
+    date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    records.select("page_id", "key", _header(date).alias("header")).write.parquet(f"{path}/headers")
     return path
 
 

@@ -3,7 +3,8 @@
 A rotated unit vector is stored as its signs and one correction factor.  From
 these the inner product with any other vector can be estimated without bias and
 with a known error, so only pairs that may reach the threshold are computed again
-in double precision.  Runs of code bits also deal the vectors into buckets.
+in double precision.  Runs of code bits also deal the vectors into buckets.  There
+the bits alone tell which vectors may have a partner; only those are sent in full.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from txnrisk.session import ship_package
 
 CONFIDENCE = 4.0
 BUCKET = 48
+BIT_CONFIDENCE = 6.0
 
 
 @lru_cache(maxsize=4)
@@ -47,7 +49,7 @@ def bucket_plan(vectors: int, threshold: float, recall: float) -> tuple[int, int
 
 
 def encode(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
-    """``vectors(v, copies, x)`` with ``code``, ``factor`` and one bucket number for each table."""
+    """``vectors(v, copies, x)`` with ``code``, ``factor``, one bucket number for each table and the ``bits`` of them all."""
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -63,9 +65,10 @@ def encode(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
                     code=list(map(bytes, np.packbits(signs[:, :dimension], axis=1))),
                     factor=np.abs(first).sum(axis=1) / math.sqrt(dimension),
                     buckets=list(buckets.astype(np.int32)),
+                    bits=list(map(bytes, np.packbits(signs[:, : bits * tables], axis=1))),
                 )
 
-    return vectors.mapInPandas(sign, "v long, copies long, x array<float>, code binary, factor double, buckets array<int>")
+    return vectors.mapInPandas(sign, f"v long, copies long, x {vectors.schema['x'].dataType.simpleString()}, code binary, factor double, buckets array<int>, bits binary")
 
 
 def _close_pairs(left: tuple, right: tuple, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +95,49 @@ def _local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             return root
 
 
-def _bucket_links(rows: DataFrame, threshold: float) -> DataFrame:
+def _unpacked(packed: pd.Series, width: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1)[:, :width]
+
+
+def _meetings(bucket: np.ndarray, side: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """The row ranges that meet in each bucket of sorted rows: a bucket with itself, or its two sides."""
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    for a, b in zip(starts, np.r_[starts[1:], len(bucket)], strict=True):
+        middle = a + int(np.searchsorted(side[a:b], 1))
+        yield (slice(a, b), slice(a, b)) if middle in (a, b) else (slice(a, middle), slice(middle, b))
+
+
+def _new_pairs(group: pd.DataFrame, tables: int, bits: int, close) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs for which ``close(left, right)`` holds and that share no bucket in an earlier table."""
+    buckets = _unpacked(group["bits"], bits * tables).reshape(len(group), tables, bits) @ (1 << np.arange(bits))
+    table, found = int(group["table"].iat[0]), []
+    for left, right in _meetings(group["bucket"].to_numpy(), group["side"].to_numpy()):
+        i, j = close(left, right)
+        i, j = i + left.start, j + right.start
+        new = ~(buckets[i, :table] == buckets[j, :table]).any(axis=1) & ((i < j) | (left != right))
+        found.append((i[new], j[new]))
+    i, j = (np.concatenate(end) for end in zip(*found, strict=True))
+    return i, j
+
+
+def _with_partner(rows: DataFrame, threshold: float, bits: int, tables: int) -> DataFrame:
+    """Those of ``rows`` that may have a new partner in their task, judged by the share of bits that differ."""
+    width = bits * tables
+    share = math.acos(threshold) / math.pi
+    differing = width * share + BIT_CONFIDENCE * math.sqrt(width * share * (1 - share))
+
+    def pick(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["bucket", "side", "v"], ignore_index=True)
+        signs = _unpacked(group["bits"], width).astype(np.float32) * 2 - 1
+        i, j = _new_pairs(group, tables, bits, lambda a, b: np.nonzero(signs[a] @ signs[b].T >= width - 2 * differing))
+        partner = np.zeros(len(group), bool)
+        partner[i] = partner[j] = True
+        return group.loc[partner, ["table", "task", "bucket", "side", "v"]]
+
+    return rows.groupBy("table", "task").applyInPandas(pick, "table int, task long, bucket int, side int, v long")
+
+
+def _bucket_links(rows: DataFrame, threshold: float, bits: int, tables: int) -> DataFrame:
     """``(v, root, n)``: links found for ``v`` in one task and a vector that they join it with.
 
     A pair that shares several buckets counts in the first of its tables only.
@@ -103,25 +148,10 @@ def _bucket_links(rows: DataFrame, threshold: float) -> DataFrame:
         x = np.stack(group["x"]).astype(np.float64)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         dimension = x.shape[1]
-        packed = np.frombuffer(b"".join(group["code"]), np.uint8).reshape(len(x), -1)
-        signs = np.unpackbits(packed, axis=1)[:, :dimension].astype(np.float32) * 2 - 1
+        signs = _unpacked(group["code"], dimension).astype(np.float32) * 2 - 1
         turned = (x @ rotations(dimension, 1)).astype(np.float32)
         parts = (signs, group["factor"].to_numpy(), turned, x)
-        buckets, table = np.stack(group["buckets"]), int(group["table"].iat[0])
-        bucket, side = group["bucket"].to_numpy(), group["side"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        found = []
-        for a, b in zip(starts, np.r_[starts[1:], len(x)], strict=True):
-            middle = a + int(np.searchsorted(side[a:b], 1))
-            if middle in (a, b):  # one side: every pair within it
-                i, j = _close_pairs([p[a:b] for p in parts], [p[a:b] for p in parts], threshold)
-                i, j = i[i < j] + a, j[i < j] + a
-            else:
-                i, j = _close_pairs([p[a:middle] for p in parts], [p[middle:b] for p in parts], threshold)
-                i, j = i + a, j + middle
-            new = ~(buckets[i, :table] == buckets[j, :table]).any(axis=1)
-            found.append((i[new], j[new]))
-        i, j = (np.concatenate(side) for side in zip(*found, strict=True))
+        i, j = _new_pairs(group, tables, bits, lambda a, b: _close_pairs([p[a] for p in parts], [p[b] for p in parts], threshold))
         copies, v = group["copies"].to_numpy(), group["v"].to_numpy()
         n = np.bincount(i, copies[j], len(x)) + np.bincount(j, copies[i], len(x))
         root = _local_roots(len(x), i, j)
@@ -145,7 +175,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     length are never linked.
     """
     spark = ship_package(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>").alias("x"))
+    double = vectors.schema["embedding"].dataType.simpleString() == "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>" if double else "array<float>").alias("x"))
     sound = F.forall("x", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))) & F.exists("x", lambda c: c != 0)
     usable = F.coalesce(F.col("vec_id").isNotNull() & sound, F.lit(False))
     name = F.when(usable, F.struct(F.xxhash64("x").alias("h"), F.xxhash64(F.reverse("x"), F.lit(1)).alias("g")))
@@ -160,7 +191,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     total = classes.count()
     bits, tables = bucket_plan(total, threshold, recall)
     codes = stored(encode(classes.select("v", "copies", "x"), bits, tables), "codes")
-    dealt = codes.select("*", F.size("x").alias("length"), F.posexplode("buckets").alias("table", "bucket"))
+    dealt = codes.select("v", "bits", F.size("x").alias("length"), F.posexplode("buckets").alias("table", "bucket"))
     where = ["table", "length", "bucket"]
     sizes = dealt.groupBy(*where).agg(F.count("*").alias("members")).where("members > 1")
     held = dealt.join(sizes, where).withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
@@ -173,9 +204,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     shared = F.pmod(F.xxhash64("bucket"), F.lit(math.ceil(total / (4 * block)) or 1))
     task = F.when(F.col("blocks") == 1, F.xxhash64("length", shared)).otherwise(F.xxhash64("length", "bucket", "meeting.low", "meeting.high"))
     tasks = held.withColumn("meeting", F.explode(meetings)).select(
-        "table", task.alias("task"), "bucket", F.col("meeting.side").alias("side"), "v", "copies", "x", "code", "factor", "buckets"
+        "table", task.alias("task"), "bucket", F.col("meeting.side").alias("side"), "v", "bits"
     )
-    links = stored(_bucket_links(tasks, threshold), "vector_links")
+    needed = stored(_with_partner(tasks, threshold, bits, tables), "vector_partners")
+    links = stored(_bucket_links(needed.join(codes.drop("buckets"), "v"), threshold, bits, tables), "vector_links")
     counts = links.groupBy("v").agg(F.sum("n").alias("n"))
     parts = connected_components(links.select(F.col("v").alias("a"), F.col("root").alias("b")))
     named = classes.select("v", "first_id").join(parts.withColumnRenamed("node", "v"), "v")

@@ -91,7 +91,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10, changed:
         else:
             matches = same == F.col("phrase")
         results.append(
-            index.join(chosen, "term")
+            index.join(F.broadcast(chosen), "term")  # at most a block of phrases; a common term stays spread over all tasks
             .where(from_start >= 0)
             .where(matches)
             .select(*KEY, "item_id", (F.col("position") - F.col("offset")).alias("start"), F.size("phrase").alias("n_words"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.common import load, stored
 from txnrisk.session import fresh_dir
+from txnrisk.sources.tables import existing_table
 
 SLOTS = 4096
 ROW_OVERHEAD = 16
@@ -77,6 +78,15 @@ def save_map(slot_map: DataFrame, folder: str) -> str:
     return path
 
 
+def latest_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest version of the map stored under ``folder``, or None without any."""
+    versions = existing_table(spark, folder)
+    if versions is None:
+        return None
+    newest = versions.agg(F.max(F.struct("version", "run"))).first()[0]
+    return versions.where((F.col("version") == newest["version"]) & (F.col("run") == newest["run"])).drop("run")
+
+
 def assign_shards(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
     """``docs`` with ``virtual_slot`` and ``shard``: a join with the small map, without a shuffle."""
     return docs.drop("virtual_slot", "shard").withColumn("virtual_slot", slot_of(slots)).join(
@@ -95,7 +105,7 @@ def row_sizes(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
-def shard_rows(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def shard_rows(docs: DataFrame, shards: int, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """Put every row of ``docs`` into one of ``shards`` shards of near equal bytes.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus 16), ``text_crc32``, ``law``
@@ -104,13 +114,20 @@ def shard_rows(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     and ``virtual_slot``.  Rows are numbered within virtual slots, each of which
     starts where the one before it in the shard ends, so no task sees a shard.
 
+    ``maps`` names a folder of map versions: the run starts from the latest one, moves only
+    the slots that no longer fit, and adds its own version.  Without it every slot is placed anew.
+
     A null text has no bytes and checksum 0.  Rows with equal id and text share a
     virtual slot and take consecutive places.  Few rows, or one very large text,
     leave shards as even as whole rows allow.
     """
     rows = stored(row_sizes(docs, slots), "row_sizes")
     sizes = slot_sizes(rows)
-    slot_map = stored(plan_map(sizes, shards, slots=slots), "slot_map")
+    if maps is None:
+        slot_map = stored(plan_map(sizes, shards, slots=slots), "slot_map")
+    else:
+        planned = plan_map(sizes, shards, latest_map(docs.sparkSession, maps), slots)
+        slot_map = docs.sparkSession.read.parquet(save_map(planned, maps))
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = slot_map.join(sizes, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("start")

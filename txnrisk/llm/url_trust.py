@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.common import load, stored
 
+BUSY_HOSTS = 1000
+
 DEFAULT_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -87,6 +89,17 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 12, follow: floa
     return ranks.groupBy("host").agg(*[of(kind) for kind in kinds])
 
 
+def join_hosts(rows: DataFrame, facts: DataFrame, busy: DataFrame) -> DataFrame:
+    """``rows`` left-joined with ``facts`` (one row a host) on ``host``.
+
+    The facts of the few ``busy`` hosts are broadcast, so that their rows stay where
+    they are; only the rows of other hosts are shuffled.
+    """
+    named = F.broadcast(busy.select("host"))
+    spread = rows.join(F.broadcast(busy.select("host").join(facts, "host", "left")), "host")
+    return spread.unionByName(rows.join(named, "host", "left_anti").join(facts, "host", "left"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Allow or block each row of ``pages(page_id, url, html)``.
 
@@ -106,15 +119,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 0.5) -> Da
     text = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     named = text.select("page_id", "html", host_of("url").alias("host"), path_of("url").alias("path"))
     urls = named.select("page_id", "host", "path")
-    fitting = host_rules(urls.select("host").distinct(), rules)
+    hosts = stored(urls.groupBy("host").agg(F.count("*").alias("pages")), "hosts")
+    total = hosts.agg(F.sum("pages")).first()[0] or 0
+    busy = hosts.where(F.col("pages") > total / BUSY_HOSTS)  # so there are fewer than BUSY_HOSTS of them
+    fitting = host_rules(hosts, rules)
     best = F.array_max(F.filter(F.coalesce("rules", F.array().cast(fitting.schema["rules"].dataType)), lambda r: F.startswith(F.col("path"), r["path"])))
-    ruled = stored(urls.join(fitting, "host", "left").select("page_id", "host", "path", best.alias("best")), "urls")
+    ruled = stored(join_hosts(urls, fitting, busy).select("page_id", "host", "path", best.alias("best")), "urls")
     count = lambda verdict: F.count(F.when(F.col("best.verdict") == verdict, 1)).cast("double")
     seeds = ruled.groupBy("host").agg(count("allow").alias("trust"), count("block").alias("distrust"), F.count("*").alias("pages"))
     ranks = propagate(host_links(named), seeds.withColumn("baseline", (F.col("pages") - F.col("distrust")) / 2))
     reached = F.col("trust") + F.col("distrust") + F.col("baseline")
     blocked = F.coalesce(F.col("distrust") > threshold * reached, F.lit(False))
-    return ruled.join(ranks, "host", "left").select(
+    return join_hosts(ruled, stored(ranks, "host_ranks"), busy).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"),
