@@ -143,3 +143,11 @@ def test_perceptron_learns_and_is_stored_whole(spark, sf_mid, tmp_path):
     (folder,) = tmp_path.iterdir()
     assert network.load_network(spark, str(folder)).features == models.FEATURES
     assert scored.where("score < 0 or score > 1 or score is null").count() == 0
+
+
+def test_training_rows_lie_evenly_on_all_cores(spark, sf_mid):
+    cores = spark.sparkContext.defaultParallelism
+    ready, _, _ = models.prepared_splits(spark, sf_mid)
+    for frame in (ready.where(F.col("split") == "train"), models.selection_frame(spark, sf_mid)):
+        sizes = [r["count"] for r in frame.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == cores and max(sizes) < 1.5 * sum(sizes) / cores
