@@ -1,9 +1,11 @@
 """Splits, samples and model members: repeatability, shares and held-out quality."""
 
 import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from txnrisk.operators import information, models, neighbours, network, tuning
+from txnrisk.operators import information, models, neighbours, network, sigmoid_network, tuning
 from txnrisk.operators.evaluation import auc_table
 from txnrisk.sources.tables import read_table
 
@@ -145,6 +147,40 @@ def test_perceptron_learns_and_is_stored_whole(spark, sf_mid, tmp_path):
     assert scored.where("score < 0 or score > 1 or score is null").count() == 0
 
 
+def test_a_row_with_a_weight_counts_as_its_copies():
+    rand, sizes = np.random.default_rng(6), [3, 5, 4, 2]
+    flat = rand.normal(size=sum((a + 1) * b for a, b in zip(sizes, sizes[1:])))
+    rows, labels, copies = rand.normal(size=(7, 3)), np.array([0, 1, 0, 0, 1, 0, 0]), np.array([1, 3, 1, 1, 2, 1, 1])
+    cost, slope = sigmoid_network.cost_and_gradient(flat, sizes, rows, labels, copies)
+    repeated = sigmoid_network.cost_and_gradient(flat, sizes, rows.repeat(copies, axis=0), labels.repeat(copies), np.ones(10))
+    assert np.isclose(cost, repeated[0]) and np.allclose(slope, repeated[1])
+    for i, step in enumerate(np.eye(len(flat)) * 1e-6):
+        above, below = (sigmoid_network.cost_and_gradient(at, sizes, rows, labels, copies)[0] for at in (flat + step, flat - step))
+        assert abs((above - below) / 2e-6 - slope[i]) < 1e-5
+
+
+def test_descent_reaches_the_bottom_of_a_curved_valley():
+    valley = lambda x: ((1 - x[0]) ** 2 + 100 * (x[1] - x[0] ** 2) ** 2, np.array([2 * (x[0] - 1) - 400 * x[0] * (x[1] - x[0] ** 2), 200 * (x[1] - x[0] ** 2)]))
+    assert np.allclose(sigmoid_network.minimised(valley, np.array([-1.2, 1.0]), 100), 1, atol=1e-3)
+
+
+def test_perceptron_fits_no_worse_than_on_repeated_rows(spark):
+    rand = np.random.default_rng(9)
+    x = rand.normal(size=(600, len(models.FEATURES)))
+    label = (x[:, 0] + x[:, 1] ** 2 + rand.normal(size=600) > 3).astype(int)
+    names = ["transaction_id", "label", *models.FEATURES]
+    train = spark.createDataFrame([(f"t{i:03}", int(y), *map(float, row)) for i, (y, row) in enumerate(zip(label, x, strict=True))], names)
+    copies = models.balancing_copies(train).groupBy("label").agg(F.sum("copies").alias("n")).collect()
+    assert len({r["n"] for r in copies}) == 1
+    fitted = models.perceptron(train, layers=(6,), epochs=30)
+    repeated = models.balancing_copies(train).withColumn("_c", F.explode(F.sequence(F.lit(1), "copies")))
+    plain = fitted.stages[-1]
+    own = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label", layers=list(plain.getLayers()), maxIter=30, seed=42)
+    scaled = fitted.stages[1].transform(fitted.stages[0].transform(repeated)).select("scaled", "label").cache()
+    loss = lambda model: model.transform(scaled).agg(F.avg(-F.log(F.element_at(vector_to_array("probability"), (F.col("label") + 1).cast("int"))))).first()[0]
+    assert loss(plain) < loss(own.fit(scaled)) * 1.2 + 0.01
+
+
 def test_training_rows_lie_evenly_on_all_cores(spark, sf_mid):
     cores = spark.sparkContext.defaultParallelism
     ready, _, _ = models.prepared_splits(spark, sf_mid)
