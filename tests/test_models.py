@@ -1,12 +1,16 @@
 """Splits, samples and model members: repeatability, shares and held-out quality."""
 
+from threading import Barrier
+
 import numpy as np
+import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from txnrisk.operators import information, models, neighbours, network, sigmoid_network, tuning
 from txnrisk.operators.evaluation import auc_table
+from txnrisk.plans import training
 from txnrisk.sources.tables import read_table
 
 
@@ -181,6 +185,32 @@ def test_perceptron_fits_no_worse_than_on_repeated_rows(spark):
     assert loss(plain) < loss(own.fit(scaled)) * 1.2 + 0.01
 
 
+def test_members_and_folds_are_fitted_together(spark, monkeypatch):
+    def meeting(parties):
+        barrier = Barrier(parties, timeout=60)
+
+        def fit(rows, **_):
+            barrier.wait()
+            raise InterruptedError
+        return fit
+
+    frame = spark.createDataFrame([(f"t{i}", i % 2, *[float(i)] * len(models.FEATURES)) for i in range(20)], ["transaction_id", "label", *models.FEATURES])
+    fit = meeting(4)
+    for name in ("boosted_trees", "random_forest", "perceptron", "fit_isolation_forest"):
+        monkeypatch.setattr(training, name, fit)
+    with pytest.raises(InterruptedError):
+        training.fit_ensemble(frame, None)
+    monkeypatch.setattr(models, "random_forest", meeting(2))
+    with pytest.raises(InterruptedError):
+        models.cross_validation(frame, 2)
+    monkeypatch.setattr(models, "prepared_splits", lambda *_: (frame.withColumn("split", F.lit("train")), None, None))
+    fit = meeting(2)
+    for name in ("boosted_trees", "random_forest"):
+        monkeypatch.setattr(models, name, fit)
+    with pytest.raises(InterruptedError):
+        models.feature_importance(spark, "")
+
+
 def test_training_rows_lie_evenly_on_all_cores(spark, sf_mid):
     cores = spark.sparkContext.defaultParallelism
     ready, _, _ = models.prepared_splits(spark, sf_mid)
