@@ -63,6 +63,25 @@ def test_forest_and_isolation_quality(spark, sf_mid):
     assert _auc(iso, "neg") >= 0.7
 
 
+def test_isolation_paths_take_one_step_a_level_for_all_rows():
+    rand = np.random.default_rng(7)
+    names = ("feat", "thr", "left", "right", "size")
+    tree = dict(zip(names, models._grow_tree(rand.normal(size=(200, 4)), rand, np.arange(4), 8), strict=True))
+    x = rand.normal(size=(300, 4)) * 2
+    x[:4] = np.array(tree["thr"])[:4, None]  # a value at the threshold goes right
+
+    def walked(row):
+        node, steps = 0, 0
+        while tree["feat"][node] >= 0:
+            node, steps = tree["left" if row[tree["feat"][node]] < tree["thr"][node] else "right"][node], steps + 1
+        return steps + models.average_path(tree["size"][node])
+
+    prepared = models._steps(tree)
+    assert prepared[-1] <= 8 and (models._path_lengths(x, prepared) == [walked(row) for row in x]).all()
+    single = models._steps(dict(zip(names, ([-1], [0.0], [-1], [-1], [5]), strict=True)))
+    assert (models._path_lengths(x, single) == models.average_path(5)).all()
+
+
 def test_tuning_reports_smaller_ensembles_and_marks_the_best(spark, sf_mid):
     assert {m: len(settings) for m, settings in tuning.TUNING_GRID.items()} == {"boosted_trees": 32, "random_forest": 4, "mlp": 3}
     ready, _, _ = models.prepared_splits(spark, sf_mid)
