@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from txnrisk.operators.ordering import INDEX
+from txnrisk.operators.rank_sums import rank_sums
 from txnrisk.operators.selection import spearman_pairs
 from txnrisk.operators.windows import exponential_moments
 
@@ -37,3 +38,16 @@ def test_rank_correlation_of_pairs_with_gaps(spark):
         assert row["rho"] == expected
         assert row["drop_candidate"] == (y if row["is_correlated"] else None)
     assert found["a", "b"]["is_correlated"] and not found["a", "d"]["is_correlated"]
+
+
+def test_ranks_are_the_same_however_a_column_is_cut(spark):
+    rand = np.random.default_rng(9)
+    a = rand.normal(size=900)
+    table = pd.DataFrame({"a": a, "b": np.where(a < 0.5, 0.0, a), "c": rand.integers(0, 4, 900) + a, "d": rand.choice([1.0, 2.0, np.inf], 900)})
+    table.loc[::7, "a"] = np.nan
+    table.loc[::5, "d"] = np.nan
+    rows = spark.createDataFrame(table).replace(float("nan"), None).repartition(3)
+    for sums in rank_sums(rows, list(table), block_rows=200, bucket_rows=60).collect():
+        both = table.iloc[:, [sums["a"], sums["b"]]].dropna().rank()
+        x, y = (both - both.mean()).to_numpy().T
+        assert [sums["xx"], sums["yy"], sums["xy"]] == pytest.approx([x @ x, y @ y, x @ y])

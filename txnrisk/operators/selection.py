@@ -16,13 +16,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import V_COLUMNS, clean_double
-from txnrisk.session import cut_lineage
+from txnrisk.operators.rank_sums import rank_sums
 from txnrisk.sources.tables import read_table
 
 CORRELATION_COLUMNS = ["amount", *V_COLUMNS]
@@ -159,26 +157,11 @@ def drop_collinear(spark: SparkSession, data_dir: str, threshold: float = 0.9, p
 def spearman_pairs(df: DataFrame, columns: list[str], threshold: float = 0.9) -> DataFrame:
     """Spearman rank correlation of each pair of ``columns``, over the rows in which both have a value.
 
-    Pairs whose columns have gaps in the same rows are ranked together: one ranking for
-    all columns without gaps, and one more for each column with gaps and each two of them.
     The result has one row a pair, whatever the size of the data.
     """
-    data = cut_lineage(df.select(*[clean_double(F.col(c).cast("double")).alias(c) for c in columns]))
-    gaps = data.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    groups: dict[tuple[str, ...], list[tuple[str, str]]] = {}
-    for pair in itertools.combinations(columns, 2):
-        groups.setdefault(tuple(c for c in pair if gaps[c]), []).append(pair)
-    rho = {}
-    for absent, pairs in groups.items():
-        used = [c for c in columns if any(c in pair for pair in pairs)]
-        rows = data.dropna(subset=list(absent)) if absent else data
-        if rows.limit(2).count() < 2:
-            continue
-        vectors = VectorAssembler(inputCols=used, outputCol="features").transform(rows).select("features").persist()
-        matrix = Correlation.corr(vectors, "features", "spearman").first()[0].toArray()
-        vectors.unpersist()
-        rho.update({(a, b): float(matrix[used.index(a), used.index(b)]) for a, b in pairs})
-    found = [(a, b, None if math.isnan(rho.get((a, b), math.nan)) else rho[a, b]) for a, b in itertools.combinations(columns, 2)]
+    sums = rank_sums(df.select(*[clean_double(F.col(c).cast("double")).alias(c) for c in columns]), columns)
+    rho = {(r["a"], r["b"]): r["xy"] / math.sqrt(r["xx"] * r["yy"]) for r in sums.collect() if r["xx"] > 0 and r["yy"] > 0}
+    found = [(columns[a], columns[b], rho.get((a, b))) for a, b in itertools.combinations(range(len(columns)), 2)]
     near = F.coalesce(F.abs("rho") >= threshold, F.lit(False))
     return df.sparkSession.createDataFrame(found, "col_a string, col_b string, rho double").select(
         "*", near.alias("is_correlated"), F.when(near, F.col("col_b")).alias("drop_candidate")
