@@ -162,6 +162,16 @@ def test_gradients_match_small_changes_of_the_weights():
             assert abs((above - below) / 2e-6 - g[at]) < 1e-5
 
 
+def test_single_precision_keeps_the_gradient():
+    rand, sizes = np.random.default_rng(5), [6, 5, 4, 1]
+    net = network.Network(list("abcdef"), np.zeros(6), np.ones(6), [(rand.normal(size=(a, b)), rand.normal(size=b)) for a, b in zip(sizes, sizes[1:])])
+    rows, labels, weights = rand.normal(size=(50, 6)).astype(np.float32), rand.integers(0, 2, 50), rand.random(50)
+    loss, found = net.gradient(rows.astype(float), labels, weights)
+    quick_loss, quick = net.single().gradient(rows, labels, weights)
+    assert abs(quick_loss - loss) < 1e-4 * loss and all(np.allclose(a, b, atol=1e-4) for a, b in zip(quick, found, strict=True))
+    assert [g.dtype for g in quick[:4]] == [np.float32] * 4
+
+
 def test_perceptron_learns_and_is_stored_whole(spark, sf_mid, tmp_path):
     scored = network.train_mlp(spark, sf_mid, str(tmp_path)).cache()
     assert _auc(scored, "score") >= 0.85

@@ -19,6 +19,7 @@ from txnrisk.operators.models import FEATURES, class_weights, prepared_splits
 from txnrisk.session import cut_lineage, fresh_dir, job_dir, ship_package
 
 BLOCK_SCHEMA = "numbers binary, n_rows int"
+ROWS = 500  # so many rows' values stay in a core's cache from layer to layer
 
 
 @dataclass
@@ -50,18 +51,24 @@ class Network:
         error, found = (weights * (values[-1][:, 0] - labels))[:, None], []
         for i in range(len(self.layers) - 1, -1, -1):
             found = [values[i].T @ error, error.sum(axis=0), *found]
-            error = (error @ self.layers[i][0].T) * (values[i] > 0)
+            if i:
+                error = (error @ self.layers[i][0].T).astype(rows.dtype) * (values[i] > 0)
         return float(loss), found
 
+    def single(self) -> Network:
+        """The same network with hidden layers in single precision; the probability keeps double precision."""
+        hidden = [(weights.astype(np.float32), bias.astype(np.float32)) for weights, bias in self.layers[:-1]]
+        return Network(self.features, self.mean, self.deviation, [*hidden, self.layers[-1]])
+
 
 def _blocks(train: DataFrame, network: Network, fraud_weight: float) -> DataFrame:
-    """The scaled rows with label and weight as blocks of 64-bit numbers, one for each batch of rows."""
+    """The scaled rows with label and weight as blocks of 32-bit numbers, one for each batch of rows."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             label = batch["label"].to_numpy(dtype=float)
             rows = np.column_stack([network.scaled(batch[network.features].to_numpy(dtype=float)), label, np.where(label == 1, fraud_weight, 1.0)])
-            yield pd.DataFrame({"numbers": [rows.tobytes()], "n_rows": [len(rows)]})
+            yield pd.DataFrame({"numbers": [rows.astype(np.float32).tobytes()], "n_rows": [len(rows)]})
 
     return cut_lineage(train.select("label", *network.features).mapInPandas(pack, BLOCK_SCHEMA))
 
@@ -90,20 +97,24 @@ def fit_network(
     first, second, best, waited = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], np.inf, 0
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loss, sums = 0.0, None
+        loss, sums = 0.0, [np.zeros(p.shape) for layer in light.layers for p in layer]
         for batch in batches:
             for raw, n in zip(batch["numbers"], batch["n_rows"], strict=True):
-                rows = np.frombuffer(raw).reshape(n, -1)
-                more, found = network.gradient(rows[:, :-2], rows[:, -2], rows[:, -1])
-                loss, sums = loss + more, found if sums is None else [a + b for a, b in zip(sums, found, strict=True)]
-        if sums is not None:
-            yield pd.DataFrame({"loss": [loss], "sums": [np.concatenate([s.ravel() for s in sums])]})
+                rows = np.frombuffer(raw, np.float32).reshape(n, -1)
+                for at in range(0, n, ROWS):
+                    part = rows[at : at + ROWS]
+                    more, found = light.gradient(part[:, :-2], part[:, -2].astype(float), part[:, -1].astype(float))
+                    loss += more
+                    for total_of, new in zip(sums, found, strict=True):
+                        total_of += new
+        yield pd.DataFrame({"loss": [loss], "sums": [np.concatenate([s.ravel() for s in sums]).tobytes()]})
 
     for step in range(1, epochs + 1):
-        parts = blocks.mapInPandas(add_up, "loss double, sums array<double>").toPandas()
-        if not len(parts):
+        light = network.single()
+        parts = blocks.mapInPandas(add_up, "loss double, sums binary").toPandas()
+        if not total:
             break
-        flat, at = np.sum(np.stack(parts["sums"]), axis=0) / total, 0
+        flat, at = np.sum([np.frombuffer(raw) for raw in parts["sums"]], axis=0) / total, 0
         for p, m, v in zip(params, first, second, strict=True):
             g = flat[at : at + p.size].reshape(p.shape) + (penalty * p if p.ndim > 1 else 0)
             at += p.size
